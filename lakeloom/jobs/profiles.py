@@ -82,7 +82,8 @@ def feed_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.exact_dedup(laptop_bronze(spark, tables_dir))
 
 
-LAPTOP_ORDER = [("arrived_at", F.col("arrived_at")), ("source_file", F.col("source_file"))]
+def _laptop_order():
+    return [("arrived_at", F.col("arrived_at")), ("source_file", F.col("source_file"))]
 
 
 def _churn_order():
@@ -106,9 +107,9 @@ def laptop_listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     median_day = rows.agg(F.percentile_approx(day, 0.5)).collect()[0][0]
     late = rows.where(day > F.lit(median_day)) if median_day else rows.limit(0)
     early = rows.where(~(day > F.lit(median_day))) if median_day else rows
-    table = lake.overwrite(changes.merge_latest(None, late, "laptop_ID", LAPTOP_ORDER), "silver", "laptop_listings")
-    table = lake.overwrite(changes.merge_latest(table, early, "laptop_ID", LAPTOP_ORDER), "silver", "laptop_listings")
-    return lake.overwrite(changes.merge_latest(table, rows, "laptop_ID", LAPTOP_ORDER), "silver", "laptop_listings")
+    table = lake.overwrite(changes.merge_latest(None, late, "laptop_ID", _laptop_order()), "silver", "laptop_listings")
+    table = lake.overwrite(changes.merge_latest(table, early, "laptop_ID", _laptop_order()), "silver", "laptop_listings")
+    return lake.overwrite(changes.merge_latest(table, rows, "laptop_ID", _laptop_order()), "silver", "laptop_listings")
 
 
 def churn_customer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
