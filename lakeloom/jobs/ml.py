@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.jobs.layers import churn_features, laptop_features
-from lakeloom.models import fitting
+from lakeloom.models import fitting, search
 from lakeloom.models.store import ModelRegistry, RunLog, load_model, save_model
 from lakeloom.operators import metrics
 from lakeloom.operators.split import is_test, mark_split
@@ -360,3 +360,124 @@ def churn_champion_challenger(spark: SparkSession, tables_dir: str) -> DataFrame
         return _champion_challenger(spark, split, "churn")
     finally:
         split.release()
+
+
+# -- model search --------------------------------------------------------------------
+
+SEARCH_TRIALS = 10
+SEARCH_TIMEOUT_S = 300.0
+
+
+def _laptop_search(spark: SparkSession, split: Split):
+    numeric, categorical = list(laptop.NUMERIC_FEATURES), list(laptop.CATEGORICAL_FEATURES)
+    usable = split.usable(numeric + categorical + [laptop.LABEL], F.col(laptop.LABEL) > 0)
+    return search.search(usable.where(~F.col("is_test")), laptop.KEY, laptop.LABEL, numeric, categorical,
+                         "regression", metric="rmse", max_trials=SEARCH_TRIALS, timeout_s=SEARCH_TIMEOUT_S)
+
+
+def _churn_search(spark: SparkSession, split: Split):
+    numeric, categorical = list(churn.NUMERIC_FEATURES), list(churn.CATEGORICAL_FEATURES)
+    usable = _churn_inputs(split)
+    return search.search(usable.where(~F.col("is_test")), churn.KEY, churn.LABEL, numeric, categorical,
+                         "classification", metric="f1", max_trials=SEARCH_TRIALS, timeout_s=SEARCH_TIMEOUT_S)
+
+
+def laptop_model_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trials of the price model search (rmse on validation rows) with the best one marked and saved."""
+    split = laptop_split(spark, tables_dir)
+    try:
+        result = _laptop_search(spark, split)
+        save_model(spark, result.best, fresh_dir(spark, "laptop_search_best"), [])
+        return _materialise(result.trials)
+    finally:
+        split.release()
+
+
+def churn_model_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trials of the churn classifier search (f1 on validation rows) with the best one marked and saved."""
+    split = churn_split(spark, tables_dir)
+    try:
+        result = _churn_search(spark, split)
+        save_model(spark, result.best, fresh_dir(spark, "churn_search_best"), [])
+        return _materialise(result.trials)
+    finally:
+        split.release()
+
+
+def laptop_search_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every laptop feature row with the best searched model and store the predictions."""
+    split = laptop_split(spark, tables_dir)
+    try:
+        result = _laptop_search(spark, split)
+        rows = laptop_features(spark, tables_dir).withColumn("is_test", is_test(laptop.KEY))
+        scored = fitting.score(result.best, rows).select(
+            "laptop_ID", "Price_euros", "is_test", "prediction", F.lit(result.best_family).alias("model_family"))
+        return _store_scored(spark, scored, "laptop_search_predictions")
+    finally:
+        split.release()
+
+
+def churn_search_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the churn feature table with the best searched model; hold-out AUC of its 0/1 predictions."""
+    split = churn_split(spark, tables_dir)
+    try:
+        result = _churn_search(spark, split)
+        rows = churn_features(spark, tables_dir).withColumn("is_test", is_test(churn.KEY))
+        scored = fitting.score(result.best, rows).select(
+            "CustomerId", "Exited", "is_test", "probability", F.col("prediction").cast("int"))
+        stored = _store_scored(spark, scored, "churn_search_predictions")
+        test = stored.where(F.col("is_test") & F.col("prediction").isNotNull() & F.col("Exited").isin(0, 1))
+        auc = metrics.hard_label_auc(test, "Exited", "prediction")
+        return auc.select(F.lit(result.best_family).alias("model_family"), "*")
+    finally:
+        split.release()
+
+
+# -- end-to-end training jobs ---------------------------------------------------------
+
+def _training_run(spark: SparkSession, tables_dir: str, track: str) -> DataFrame:
+    """Features, split, model runs, comparison, promotion of the best run and a stored scored table."""
+    if track == "laptop":
+        split, run_names, better = laptop_split(spark, tables_dir), LAPTOP_RUNS, "rmse"
+    else:
+        split, run_names, better = churn_split(spark, tables_dir), CHURN_RUNS, "f1"
+    try:
+        home = fresh_dir(spark, f"{track}_training")
+        log = RunLog(spark, home, f"{track}_experiment")
+        reg = ModelRegistry(spark, home)
+        results = []
+        for run in run_names:
+            started = dt.datetime.now(dt.timezone.utc)
+            model, train, test = fit_laptop_run(split, run) if track == "laptop" else fit_churn_run(split, run)
+            scored = model.transform(test)
+            if track == "laptop":
+                value = metrics.regression_metrics(scored, laptop.LABEL, "prediction").collect()[0].rmse
+            else:
+                value = metrics.confusion_metrics(scored, churn.LABEL, "prediction").collect()[0].f1
+            path = save_model(spark, model.model, f"{home}/{run}", _signature(model, train))
+            run_id = log.log(run, model.params, {better: value}, path, started)
+            version = reg.register(f"{track}_model", run_id)
+            results.append((run, version, value))
+        pick = min if better == "rmse" else max
+        best = pick(results, key=lambda r: r[2])
+        reg.set_alias(f"{track}_model", best[1], "champion")
+        champion = load_model(reg.model_path(f"{track}_model", reg.version_of(f"{track}_model", "champion"), log))
+        features = laptop_features(spark, tables_dir) if track == "laptop" else churn_features(spark, tables_dir)
+        key = laptop.KEY if track == "laptop" else churn.KEY
+        scored = fitting.score(champion, features.withColumn("is_test", is_test(key)))
+        keep = [key, "is_test", "prediction"] + (["probability"] if track == "churn" else [])
+        stored = _store_scored(spark, scored.select(*keep), f"{track}_scored")
+        n_scored = stored.count()
+        rows = [(run, version, better, value, run == best[0], n_scored) for run, version, value in results]
+        return spark.createDataFrame(rows, "run_name string, version bigint, metric string, metric_value double, "
+                                           "promoted boolean, num_scored_rows bigint")
+    finally:
+        split.release()
+
+
+def laptop_ml_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _training_run(spark, tables_dir, "laptop")
+
+
+def churn_ml_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _training_run(spark, tables_dir, "churn")
