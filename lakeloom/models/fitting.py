@@ -49,6 +49,11 @@ class FittedModel:
     feature_names: list[str]
     params: dict[str, str] = field(default_factory=dict)
     kind: str = "regression"  # regression or classification
+    encoder: Transformer | None = None  # the one-hot stage, skipped for already encoded input
+
+    def encoded_input_model(self) -> PipelineModel:
+        """The model without its one-hot stage, for input that carries ``<feature>_<level>`` columns."""
+        return PipelineModel(stages=[s for s in self.model.stages if s is not self.encoder])
 
     def transform(self, df: DataFrame) -> DataFrame:
         return score(self.model, df)
@@ -96,8 +101,9 @@ def fit_regression(train: DataFrame, label: str, numeric: list[str], categorical
     y = F.log(F.col(label).cast("double")) if log_label else F.col(label).cast("double")
     fit_rows = train.withColumn(target, y)
     stages: list[Transformer] = []
-    if categorical:
-        stages.append(one_hot_stage(levels, drop_first))
+    encoder = one_hot_stage(levels, drop_first) if categorical else None
+    if encoder is not None:
+        stages.append(encoder)
     stages.append(_assembler(names))
     if alpha > 0:
         std, n = label_std_pop(fit_rows, target)
@@ -115,7 +121,8 @@ def fit_regression(train: DataFrame, label: str, numeric: list[str], categorical
     model = PipelineModel(stages=list(prepared.stages) + [fitted] + tail)
     params = {"solver": "normal", "alpha": repr(alpha), "regParam": repr(reg), "log_label": str(log_label),
               "features": ",".join(names)}
-    return FittedModel(name, model, list(numeric), list(categorical), names, params, "regression")
+    enc = prepared.stages[0] if encoder is not None else None
+    return FittedModel(name, model, list(numeric), list(categorical), names, params, "regression", enc)
 
 
 def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical: list[str], name: str,
@@ -130,8 +137,9 @@ def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical:
     stages: list[Transformer] = []
     if scaled and numeric:
         stages.append(scaling_stage(learn_scaling(train, numeric)))
-    if categorical:
-        stages.append(one_hot_stage(levels, False))
+    encoder = one_hot_stage(levels, False) if categorical else None
+    if encoder is not None:
+        stages.append(encoder)
     stages.append(_assembler(names))
     n = train.count()
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, regParam=1.0 / (c * n) if n else 0.0,
@@ -143,7 +151,8 @@ def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical:
     model = PipelineModel(stages=list(prepared.stages) + [fitted, _null_prediction_stage(numeric, ["__probability"])])
     params = {"C": repr(c), "regParam": repr(1.0 / (c * n) if n else 0.0), "scaled": str(scaled),
               "features": ",".join(names)}
-    return FittedModel(name, model, list(numeric), list(categorical), names, params, "classification")
+    enc = prepared.stages[stages.index(encoder)] if encoder is not None else None
+    return FittedModel(name, model, list(numeric), list(categorical), names, params, "classification", enc)
 
 
 def fit_ridge_classifier(train: DataFrame, label: str, numeric: list[str], categorical: list[str], name: str,
@@ -157,7 +166,8 @@ def fit_ridge_classifier(train: DataFrame, label: str, numeric: list[str], categ
         "CAST(NULL AS DOUBLE) AS probability FROM __THIS__"
     ))
     model = PipelineModel(stages=list(reg.model.stages) + [out])
-    return FittedModel(name, model, reg.numeric, reg.categorical, reg.feature_names, reg.params, "classification")
+    return FittedModel(name, model, reg.numeric, reg.categorical, reg.feature_names, reg.params, "classification",
+                       reg.encoder)
 
 
 def coefficients(fitted: FittedModel) -> list[tuple[str, float]]:
