@@ -120,6 +120,7 @@ def _compare(spark: SparkSession, split: Split, track: str, run_names: list[str]
                 auc = metrics.roc_auc(scored, churn.LABEL, "probability").collect()[0].auc
             vals = {"f1": c.f1, "accuracy": c.accuracy, "roc_auc": auc}
         n_train, n_test = train.count(), test.count()
+        vals["num_dropped_rows"] = float(split.rows.count() - n_train - n_test)
         path = save_model(spark, model.model, f"{home}/{run}", _signature(model, train))
         log.log(run, model.params, {k: v for k, v in vals.items() if v is not None}, path, started)
         rows.append((run, n_train, n_test, vals))
@@ -132,11 +133,6 @@ def _compare(spark: SparkSession, split: Split, track: str, run_names: list[str]
                                       "f1 double, accuracy double, roc_auc double")
 
 
-def dropped_rows(split: Split, needed: list[str], extra=None) -> int:
-    """Rows left out of training and testing because a needed value is NULL or invalid."""
-    return split.rows.count() - split.usable(needed, extra).count()
-
-
 def laptop_linear_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric-only, all-feature, log-price and ridge price models on one split, with hold-out metrics."""
     split = laptop_split(spark, tables_dir)

@@ -30,6 +30,7 @@ from lakeloom.session import fresh_dir
 from lakeloom.models.encoding import (
     learn_levels,
     learn_scaling,
+    one_hot_columns,
     one_hot_names,
     one_hot_stage,
     quote_ident,
@@ -51,6 +52,7 @@ class FittedModel:
     params: dict[str, str] = field(default_factory=dict)
     kind: str = "regression"  # regression or classification
     encoder: Transformer | None = None  # the one-hot stage, skipped for already encoded input
+    one_hot: list[tuple[str, str, str]] = field(default_factory=list)  # (feature, level, column name)
 
     def encoded_input_model(self) -> PipelineModel:
         """The model without its one-hot stage, for input that carries ``<feature>_<level>`` columns."""
@@ -136,7 +138,8 @@ def fit_regression(train: DataFrame, label: str, numeric: list[str], categorical
     params = {"solver": "normal", "alpha": repr(alpha), "regParam": repr(reg), "log_label": str(log_label),
               "features": ",".join(names)}
     enc = prepared.stages[0] if encoder is not None else None
-    return FittedModel(name, model, list(numeric), list(categorical), names, params, "regression", enc)
+    return FittedModel(name, model, list(numeric), list(categorical), names, params, "regression", enc,
+                       one_hot_columns(levels, drop_first))
 
 
 def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical: list[str], name: str,
@@ -157,8 +160,8 @@ def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical:
     stages.append(_assembler(names))
     n = train.count()
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, regParam=1.0 / (c * n) if n else 0.0,
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=1000,
-                            tol=1e-10, probabilityCol="__probability", rawPredictionCol="__raw",
+                            elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=500,
+                            tol=1e-9, probabilityCol="__probability", rawPredictionCol="__raw",
                             predictionCol="__class", family="binomial")
     prepared = Pipeline(stages=stages).fit(train)
     fitted = without_summary(lr.fit(prepared.transform(train.withColumn(label, F.col(label).cast("double")))))
@@ -166,7 +169,8 @@ def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical:
     params = {"C": repr(c), "regParam": repr(1.0 / (c * n) if n else 0.0), "scaled": str(scaled),
               "features": ",".join(names)}
     enc = prepared.stages[stages.index(encoder)] if encoder is not None else None
-    return FittedModel(name, model, list(numeric), list(categorical), names, params, "classification", enc)
+    return FittedModel(name, model, list(numeric), list(categorical), names, params, "classification", enc,
+                       one_hot_columns(levels, False))
 
 
 def fit_ridge_classifier(train: DataFrame, label: str, numeric: list[str], categorical: list[str], name: str,

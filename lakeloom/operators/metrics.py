@@ -106,9 +106,6 @@ def roc_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).collect()[0]
     P, N = float(totals.P or 0), float(totals.N or 0)
 
-    def rate(c, total):
-        return (F.col(c) / F.lit(total)) if total else F.lit(None).cast("double")
-
     points = ranked.select(
         F.col("score").alias("threshold"),
         rate_expr("neg", N).alias("fpr"),

@@ -102,3 +102,28 @@ def test_null_numeric_feature_gives_null_prediction(spark, laptop_split):
     model, _, test = ml.fit_laptop_run(laptop_split, "all_features")
     row = test.limit(1).withColumn("weight_kg", F.lit(None).cast("double")).withColumn("Company", F.lit("unseen"))
     assert model.transform(row).collect()[0].prediction is None
+
+
+def test_linear_model_as_native_column(spark, laptop_split):
+    from lakeloom.models.columns import linear_prediction
+
+    for run in ("all_features", "ridge", "log_price"):
+        model, _, test = ml.fit_laptop_run(laptop_split, run)
+        both = model.transform(test.withColumn("native", linear_prediction(model))).select("prediction", "native")
+        assert all(abs(a - b) <= 1e-6 * max(1.0, abs(a)) for a, b in both.collect())
+
+
+def test_python_model_as_batched_column(spark):
+    from lakeloom.models.columns import python_model_column
+
+    def make_predict():
+        weights = np.array([2.0, -1.0])
+
+        def predict(x):
+            return x @ weights
+
+        return predict
+
+    df = spark.createDataFrame([(1.0, 2.0), (3.0, 0.5)], "a double, b double")
+    got = [r.p for r in df.select(python_model_column(make_predict, ["a", "b"]).alias("p")).collect()]
+    assert got == [0.0, 5.5]
