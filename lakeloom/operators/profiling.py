@@ -8,7 +8,7 @@ columns. Only per-column results (never rows) reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,10 +45,9 @@ def key_uniqueness(df: DataFrame, key: str) -> DataFrame:
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per non-NULL value with its share of the non-NULL rows, most frequent first."""
     counts = df.where(F.col(_q(column)).isNotNull()).groupBy(_q(column)).agg(F.count(F.lit(1)).alias("count"))
-    total = Window.partitionBy()  # the grouped result has one row per distinct value
-    return counts.withColumn("share", F.col("count") / F.sum("count").over(total)).orderBy(
-        F.desc("count"), F.asc(_q(column))
-    )
+    total = counts.agg(F.sum("count")).collect()[0][0] or 0  # one number reaches the driver
+    share = (F.col("count") / F.lit(total)) if total else F.lit(None).cast("double")
+    return counts.withColumn("share", share).orderBy(F.desc("count"), F.asc(_q(column)))
 
 
 def describe_nominal(df: DataFrame, columns: list[str]) -> DataFrame:
