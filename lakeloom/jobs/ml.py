@@ -45,11 +45,13 @@ class Split:
 
 
 def laptop_split(spark: SparkSession, tables_dir: str) -> Split:
+    """Laptop feature rows with a key, flagged by the key-hash split and persisted for several fits."""
     rows = mark_split(laptop_features(spark, tables_dir), laptop.KEY)
     return Split(rows.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def churn_split(spark: SparkSession, tables_dir: str) -> Split:
+    """Churn feature rows with a key, flagged by the key-hash split and persisted for several fits."""
     rows = mark_split(churn_features(spark, tables_dir), churn.KEY)
     return Split(rows.persist(StorageLevel.MEMORY_AND_DISK))
 
@@ -80,6 +82,7 @@ def _churn_inputs(split: Split) -> DataFrame:
 
 
 def fit_churn_run(split: Split, run: str) -> tuple[fitting.FittedModel, DataFrame, DataFrame]:
+    """(model, training rows, test rows) of one churn run."""
     usable = _churn_inputs(split)
     train, test = usable.where(~F.col("is_test")), usable.where(F.col("is_test"))
     numeric, categorical = list(churn.NUMERIC_FEATURES), list(churn.CATEGORICAL_FEATURES)
@@ -220,10 +223,12 @@ def churn_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def laptop_batch_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every laptop feature row scored by the saved all-feature price model, stored."""
     return laptop_predictions(spark, tables_dir)
 
 
 def churn_batch_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every churn feature row scored by the saved all-feature logistic model: probability and class."""
     return churn_predictions(spark, tables_dir)
 
 
@@ -233,10 +238,12 @@ def _churn_test_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC curve of the all-feature churn model on hold-out rows: (threshold, fpr, tpr) per distinct score."""
     return metrics.roc_curve(_churn_test_scores(spark, tables_dir), "Exited", "probability")
 
 
 def churn_threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out confusion counts, f1, precision, recall, accuracy, log loss and AUC at probability 0.5."""
     scored = _churn_test_scores(spark, tables_dir)
     c = metrics.confusion_metrics(scored, "Exited", "prediction").collect()[0]
     ll = metrics.log_loss(scored, "Exited", "probability").collect()[0].log_loss
@@ -249,12 +256,14 @@ def churn_threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_hard_label_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC of the churn model's 0/1 hold-out predictions, (tpr + tnr) / 2."""
     p = churn_predictions(spark, tables_dir)
     scored = p.where(F.col("is_test") & F.col("prediction").isNotNull() & F.col("Exited").isin(0, 1))
     return metrics.hard_label_auc(scored, "Exited", "prediction")
 
 
 def laptop_error_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out error of the all-feature price model per laptop type, to find weak segments."""
     p = laptop_predictions(spark, tables_dir, extra=["TypeName"])
     test = p.where(F.col("is_test") & F.col("prediction").isNotNull() & F.col("Price_euros").isNotNull())
     m = metrics.regression_metrics(test, "Price_euros", "prediction", by=["TypeName"])
@@ -343,6 +352,7 @@ def _champion_challenger(spark: SparkSession, split: Split, track: str) -> DataF
 
 
 def laptop_champion_challenger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score champion (all features) and candidate (ridge) on the same hold-out rows; promote the better."""
     split = laptop_split(spark, tables_dir)
     try:
         return _champion_challenger(spark, split, "laptop")
@@ -351,6 +361,7 @@ def laptop_champion_challenger(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def churn_champion_challenger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score champion (all features) and candidate (ridge classifier) on the same rows; promote by f1."""
     split = churn_split(spark, tables_dir)
     try:
         return _champion_challenger(spark, split, "churn")
@@ -472,8 +483,10 @@ def _training_run(spark: SparkSession, tables_dir: str, track: str) -> DataFrame
 
 
 def laptop_ml_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The laptop ML job end to end: features, split, runs, comparison, promotion, stored scored table."""
     return _training_run(spark, tables_dir, "laptop")
 
 
 def churn_ml_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The churn ML job end to end: features, split, runs, comparison, promotion, stored scored table."""
     return _training_run(spark, tables_dir, "churn")
