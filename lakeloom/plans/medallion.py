@@ -60,9 +60,17 @@ def load_history_path(lake: Lakehouse, track: Track) -> str:
 
 
 def build_silver(lake: Lakehouse, track: Track) -> DataFrame:
-    """Type the stored bronze table and overwrite silver with schema merge."""
-    silver = SILVER[track.name](lake.read("bronze", track.table))
+    """Type the stored bronze table and overwrite silver with schema merge.
+
+    For laptops, the number of values per typed column whose non-NULL text did not
+    parse is appended to ``_history/silver_<table>_cast_failures``.
+    """
+    bronze = lake.read("bronze", track.table)
+    silver = SILVER[track.name](bronze)
     lake.overwrite(silver, "silver", track.table, merge_schema=True)
+    if track.name == "laptop":
+        failures = laptop.silver_cast_failures(bronze).withColumn("built_at", F.current_timestamp())
+        failures.coalesce(1).write.mode("append").parquet(f"{lake.location}/_history/silver_{track.table}_cast_failures")
     return lake.read("silver", track.table).select(*silver.columns)
 
 
