@@ -121,15 +121,33 @@ def churn_customer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.overwrite(changes.merge_latest(table, rows, "CustomerId", _churn_order()), "silver", "customers")
 
 
+CHURN_TRACKED = ["Surname", "CreditScore", "Geography", "Gender_obj", "Age", "Tenure", "Balance", "NumOfProducts",
+                 "HasCrCard", "IsActiveMember", "EstimatedSalary", "Exited"]
+CHURN_HISTORY_KEEP = ["Balance", "Exited", "Tenure"]
+
+
 def churn_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity history per customer: one row per stretch of unchanged attributes."""
+    """Validity history per customer: one row per stretch of unchanged attributes.
+
+    The extracts are merged in two batches (earlier landing days, then the rest)
+    into a stored history, closing ranges whose attributes changed.
+    """
     rows = churn.silver(churn_bronze(spark, tables_dir)).distinct()
-    tracked = ["Surname", "CreditScore", "Geography", "Gender_obj", "Age", "Tenure", "Balance", "NumOfProducts",
-               "HasCrCard", "IsActiveMember", "EstimatedSalary", "Exited"]
-    return changes.validity_history(
-        rows, "CustomerId", day_after("source_file", CHURN.day_marker),
-        [F.col("arrived_at"), F.col("RowNumber")], tracked, ["Balance", "Exited", "Tenure"],
-    )
+    day = day_after("source_file", CHURN.day_marker)
+    within = [F.col("arrived_at"), F.col("RowNumber")]
+    cut = rows.agg(F.percentile_approx(day, 0.5)).collect()[0][0]
+    first = rows.where(day <= F.lit(cut)) if cut else rows
+    rest = rows.where(~(day <= F.lit(cut)) | day.isNull()) if cut else rows.limit(0)
+    lake = Lakehouse.fresh(spark, "churn_history")
+    lake.create_layers()
+    cols = list(dict.fromkeys(CHURN_TRACKED + CHURN_HISTORY_KEEP))
+    daily = lake.overwrite(changes.daily_last_rows(first, "CustomerId", day, within, cols), "silver", "customer_daily")
+    history = lake.overwrite(changes.runs_from_daily(daily, "CustomerId", CHURN_TRACKED, CHURN_HISTORY_KEEP),
+                             "gold", "customer_history")
+    merged, combined = changes.merge_validity_history(history, daily, rest, "CustomerId", day, within,
+                                                      CHURN_TRACKED, CHURN_HISTORY_KEEP)
+    lake.overwrite(combined, "silver", "customer_daily")
+    return lake.overwrite(merged, "gold", "customer_history")
 
 
 def laptop_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

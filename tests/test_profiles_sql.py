@@ -48,3 +48,17 @@ def test_matches_reference_sql(spark, request, folder, name, build, sql):
 
 def test_churn_upsert_matches_reference_sql(spark, odd):
     assert_same_rows(profiles.churn_customer_upsert(spark, odd).collect(), duck(odd, ref.CHURN_UPSERT_SQL))
+
+
+def test_history_merge_equals_full_rebuild(spark, odd):
+    from lakeloom.functions.dates import day_after
+    from lakeloom.jobs.common import churn_bronze
+    from lakeloom.jobs.profiles import CHURN_HISTORY_KEEP, CHURN_TRACKED
+    from lakeloom.plans import churn as churn_plan
+
+    rows = churn_plan.silver(churn_bronze(spark, odd)).distinct()
+    day = day_after("source_file", "extract_")
+    within = [F.col("arrived_at"), F.col("RowNumber")]
+    full = changes.validity_history(rows, "CustomerId", day, within, CHURN_TRACKED, CHURN_HISTORY_KEEP)
+    got = profiles.churn_customer_history(spark, odd)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
