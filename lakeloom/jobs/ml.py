@@ -140,7 +140,7 @@ def laptop_linear_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric-only, all-feature, log-price and ridge price models on one split, with hold-out metrics."""
     split = laptop_split(spark, tables_dir)
     try:
-        return _materialise(_compare(spark, split, "laptop", LAPTOP_RUNS))
+        return small_result(_compare(spark, split, "laptop", LAPTOP_RUNS))
     finally:
         split.release()
 
@@ -149,12 +149,12 @@ def churn_logistic_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categorical-only, all-feature, scaled logistic and ridge classifier runs, with hold-out metrics."""
     split = churn_split(spark, tables_dir)
     try:
-        return _materialise(_compare(spark, split, "churn", CHURN_RUNS))
+        return small_result(_compare(spark, split, "churn", CHURN_RUNS))
     finally:
         split.release()
 
 
-def _materialise(df: DataFrame) -> DataFrame:
+def small_result(df: DataFrame) -> DataFrame:
     """A small driver-built result as a DataFrame independent of the released inputs."""
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
@@ -395,7 +395,7 @@ def laptop_model_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         result = _laptop_search(spark, split)
         save_model(spark, result.best, fresh_dir(spark, "laptop_search_best"), [])
-        return _materialise(result.trials)
+        return small_result(result.trials)
     finally:
         split.release()
 
@@ -406,7 +406,7 @@ def churn_model_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         result = _churn_search(spark, split)
         save_model(spark, result.best, fresh_dir(spark, "churn_search_best"), [])
-        return _materialise(result.trials)
+        return small_result(result.trials)
     finally:
         split.release()
 

@@ -99,7 +99,7 @@ def laptop_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         scored = parts[0] if parts else spark.createDataFrame([], "request_id bigint, row_index int, prediction double")
         for p in parts[1:]:
             scored = scored.unionByName(p)
-        return ml._materialise(_answer(resolved, reqs, scored, ["prediction"]))
+        return ml.small_result(_answer(resolved, reqs, scored, ["prediction"]))
     finally:
         split.release()
 
@@ -125,6 +125,6 @@ def churn_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
             [], "request_id bigint, row_index int, probability double, prediction int")
         for p in parts[1:]:
             scored = scored.unionByName(p)
-        return ml._materialise(_answer(resolved, reqs, scored, ["probability", "prediction"]))
+        return ml.small_result(_answer(resolved, reqs, scored, ["probability", "prediction"]))
     finally:
         split.release()

@@ -13,7 +13,10 @@ from lakeloom.operators.ranking import running_totals
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str, by: list[str] | None = None) -> DataFrame:
-    """rmse, mse, mae and r2 = 1 - SSE / (sum of squares around the label mean); rows counted."""
+    """rmse, mse, mae and r2 = 1 - SSE / (sum of squares around the label mean); rows counted.
+
+    r2 is computed as 1 - mse / var_pop(label), the same ratio without a second pass.
+    """
     err = F.col(prediction).cast("double") - F.col(label).cast("double")
     y = F.col(label).cast("double")
     rows = scored.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
@@ -23,8 +26,6 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str, by: list[
         F.avg(err * err).alias("mse"),
         F.avg(F.abs(err)).alias("mae"),
         F.avg(err).alias("mean_error"),
-        F.sum(err * err).alias("__sse"),
-        (F.sum(y * y) - F.sum(y) * F.sum(y) / F.count(F.lit(1))).alias("__sst"),
         F.var_pop(y).alias("__var"),
     )
     return agg.select(
