@@ -155,7 +155,7 @@ def churn_logistic_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def small_result(df: DataFrame) -> DataFrame:
-    """A small driver-built result as a DataFrame independent of the released inputs."""
+    """A result of a few rows per run or trial, detached from the released inputs."""
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
@@ -184,7 +184,7 @@ def churn_logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFra
 
 # -- batch scoring -----------------------------------------------------------------
 
-def _store_scored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def store_result(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     lake = Lakehouse.fresh(spark, name)
     lake.create_layers()
     return lake.overwrite(df, "gold", name)
@@ -201,7 +201,7 @@ def laptop_predictions(spark: SparkSession, tables_dir: str, extra: list[str] |
         rows = laptop_features(spark, tables_dir).withColumn("is_test", is_test(laptop.KEY))
         scored = fitting.score(reloaded, rows)
         cols = ["laptop_ID", F.col("Price_euros").alias("Price_euros"), "is_test", "prediction"] + (extra or [])
-        return _store_scored(spark, scored.select(*cols), "laptop_predictions")
+        return store_result(spark, scored.select(*cols), "laptop_predictions")
     finally:
         split.release()
 
@@ -217,7 +217,7 @@ def churn_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = churn_features(spark, tables_dir).withColumn("is_test", is_test(churn.KEY))
         scored = fitting.score(reloaded, rows)
         out = scored.select("CustomerId", "Exited", "is_test", "probability", F.col("prediction").cast("int"))
-        return _store_scored(spark, out, "churn_predictions")
+        return store_result(spark, out, "churn_predictions")
     finally:
         split.release()
 
@@ -419,7 +419,7 @@ def laptop_search_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFra
         rows = laptop_features(spark, tables_dir).withColumn("is_test", is_test(laptop.KEY))
         scored = fitting.score(result.best, rows).select(
             "laptop_ID", "Price_euros", "is_test", "prediction", F.lit(result.best_family).alias("model_family"))
-        return _store_scored(spark, scored, "laptop_search_predictions")
+        return store_result(spark, scored, "laptop_search_predictions")
     finally:
         split.release()
 
@@ -432,7 +432,7 @@ def churn_search_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFram
         rows = churn_features(spark, tables_dir).withColumn("is_test", is_test(churn.KEY))
         scored = fitting.score(result.best, rows).select(
             "CustomerId", "Exited", "is_test", "probability", F.col("prediction").cast("int"))
-        stored = _store_scored(spark, scored, "churn_search_predictions")
+        stored = store_result(spark, scored, "churn_search_predictions")
         test = stored.where(F.col("is_test") & F.col("prediction").isNotNull() & F.col("Exited").isin(0, 1))
         auc = metrics.hard_label_auc(test, "Exited", "prediction")
         return auc.select(F.lit(result.best_family).alias("model_family"), "*")
@@ -473,7 +473,7 @@ def _training_run(spark: SparkSession, tables_dir: str, track: str) -> DataFrame
         key = laptop.KEY if track == "laptop" else churn.KEY
         scored = fitting.score(champion, features.withColumn("is_test", is_test(key)))
         keep = [key, "is_test", "prediction"] + (["probability"] if track == "churn" else [])
-        stored = _store_scored(spark, scored.select(*keep), f"{track}_scored")
+        stored = store_result(spark, scored.select(*keep), f"{track}_scored")
         n_scored = stored.count()
         rows = [(run, version, better, value, run == best[0], n_scored) for run, version, value in results]
         return spark.createDataFrame(rows, "run_name string, version bigint, metric string, metric_value double, "

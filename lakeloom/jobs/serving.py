@@ -12,6 +12,7 @@ resolve to nothing give one error row each.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,9 +84,11 @@ def _answer(resolved: DataFrame, reqs: DataFrame, scored: DataFrame, outputs: li
 def laptop_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted prices per accepted request row from the referenced model version, or an error row."""
     reqs, resolved = _resolved(spark, tables_dir, LAPTOP_PREFIX, laptop_recipe)
+    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
     recipes = [r[0] for r in resolved.where(F.col("recipe").isNotNull()).select("recipe").distinct().collect()]
-    raw = requests.accepted_cells(reqs, "laptop_raw")
-    enc = requests.accepted_cells(reqs, "laptop_encoded")
+    # Validated once, then read by every (recipe, layout) part.
+    raw = requests.accepted_cells(reqs, "laptop_raw").persist(StorageLevel.MEMORY_AND_DISK)
+    enc = requests.accepted_cells(reqs, "laptop_encoded").persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     split = ml.laptop_split(spark, tables_dir)
     try:
@@ -99,9 +102,11 @@ def laptop_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         scored = parts[0] if parts else spark.createDataFrame([], "request_id bigint, row_index int, prediction double")
         for p in parts[1:]:
             scored = scored.unionByName(p)
-        return ml.small_result(_answer(resolved, reqs, scored, ["prediction"]))
+        return ml.store_result(spark, _answer(resolved, reqs, scored, ["prediction"]), "laptop_request_answers")
     finally:
         split.release()
+        for df in (resolved, raw, enc):
+            df.unpersist()
 
 
 CHURN_INPUT = [(c, "double") for c in requests.CHURN_REQUIRED]
@@ -110,8 +115,9 @@ CHURN_INPUT = [(c, "double") for c in requests.CHURN_REQUIRED]
 def churn_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn class and probability per accepted request row from the referenced model version, or an error row."""
     reqs, resolved = _resolved(spark, tables_dir, CHURN_PREFIX, churn_recipe)
+    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
     recipes = [r[0] for r in resolved.where(F.col("recipe").isNotNull()).select("recipe").distinct().collect()]
-    cells = requests.accepted_cells(reqs, "churn")
+    cells = requests.accepted_cells(reqs, "churn").persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     split = ml.churn_split(spark, tables_dir)
     try:
@@ -125,6 +131,9 @@ def churn_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
             [], "request_id bigint, row_index int, probability double, prediction int")
         for p in parts[1:]:
             scored = scored.unionByName(p)
-        return ml.small_result(_answer(resolved, reqs, scored, ["probability", "prediction"]))
+        return ml.store_result(spark, _answer(resolved, reqs, scored, ["probability", "prediction"]),
+                               "churn_request_answers")
     finally:
         split.release()
+        for df in (resolved, cells):
+            df.unpersist()
