@@ -144,6 +144,17 @@ class Lakehouse:
             self._write_new(source, layer, table)
         return self.read(layer, table)
 
+    def sql(self, text: str, tables: dict[str, tuple[str, str]] | None = None, **args) -> DataFrame:
+        """Run SQL over stored tables; table names are bound safely, values as parameters.
+
+        ``tables`` maps a marker to (layer, table): write ``IDENTIFIER(:marker)`` in the
+        text where the table goes. Other keyword arguments bind ``:name`` values.
+        """
+        params = dict(args)
+        for marker, (layer, table) in (tables or {}).items():
+            params[marker] = f"{self.schema(layer)}.{table}"
+        return self.spark.sql(text, args=params)
+
     # -- metadata --------------------------------------------------------------
     def describe(self, layer: str, table: str) -> DataFrame:
         """Columns of a stored table: position from 1, name, type and nullability."""

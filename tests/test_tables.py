@@ -102,3 +102,9 @@ def test_daily_batches_one_version_per_day(spark):
     hist = t.write_batches(df, "day").collect()
     assert [(h.version, h.num_output_rows) for h in hist] == [(0, 2), (1, 2), (2, 2)]
     assert t.read_as_of(1).count() == 4 and "day" not in t.read_as_of(1).columns
+
+
+def test_parameterised_sql_over_a_stored_table(spark, lake):
+    lake.overwrite(rows(spark, 6), "silver", "t")
+    out = lake.sql("SELECT count(*) AS n FROM IDENTIFIER(:t) WHERE id >= :low", tables={"t": ("silver", "t")}, low=2)
+    assert out.collect()[0].n == 4
