@@ -62,3 +62,26 @@ def test_running_aggregate_keeps_state_across_restarts(spark):
                          os.path.join(home, "ckpt")).awaitTermination()
     rows = lake.read("gold", "daily").collect()
     assert [(r.Company, r.num_rows, r.avg_price) for r in rows] == [("HP", 2, 200.0)]
+
+
+def test_missing_landing_folder_fails(spark):
+    import pytest
+
+    with pytest.raises(FileNotFoundError):
+        read_landed(spark, os.path.join(fresh_dir(spark, "none"), "absent"), LAPTOP.csv_columns)
+
+
+def test_medallion_rerun_gives_same_tables_and_file_detail(spark):
+    from lakeloom.plans.medallion import layer_tables, run_medallion
+
+    home = fresh_dir(spark, "medallion-test")
+    folder = os.path.join(home, "landing")
+    land(folder, "landing/laptops/dt=2024-01-01/a.csv", [row(1, "HP", "100", "2024-01-01"), row(2, "HP", "", "2024-01-01")])
+    land(folder, "landing/laptops/dt=2024-01-02/b.csv", [row(3, "Dell", "50", "2024-01-02")])
+    lake = Lakehouse(spark, home, prefix="medtest_")
+    first = sorted(map(tuple, run_medallion(lake, LAPTOP, folder).collect()))
+    second = sorted(map(tuple, run_medallion(lake, LAPTOP, folder).collect()))
+    assert first == second
+    assert [(c, n, p) for c, n, p, _ in first] == [("Dell", 1, 50.0), ("HP", 2, 100.0)]
+    detail = {r.table_name: r.num_rows for r in lake.file_detail(layer_tables(LAPTOP)).collect()}
+    assert detail == {"bronze.laptops": 3, "silver.laptops": 3, "gold.laptops_by_company": 2}
