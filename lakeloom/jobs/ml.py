@@ -265,7 +265,7 @@ def churn_hard_label_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def laptop_error_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out error of the all-feature price model per laptop type, to find weak segments."""
     p = laptop_predictions(spark, tables_dir, extra=["TypeName"])
-    test = p.where(F.col("is_test") & F.col("prediction").isNotNull() & F.col("Price_euros").isNotNull())
+    test = p.where(F.col("is_test") & F.col("prediction").isNotNull())
     m = metrics.regression_metrics(test, "Price_euros", "prediction", by=["TypeName"])
     return m.select("TypeName", "num_rows", "rmse", "mae", "mean_error")
 
@@ -292,7 +292,7 @@ def laptop_constant_baseline_metrics(spark: SparkSession, tables_dir: str) -> Da
         F.when(has_both, F.sqrt("mse")).alias("rmse"),
         F.when(has_both, F.col("mse")).alias("mse"),
         F.when(has_both, F.col("mae")).alias("mae"),
-        F.when(has_both, F.lit(1.0) - F.col("mse") / F.col("__var")).alias("r2"),
+        F.when(has_both, F.lit(1.0) - F.try_divide("mse", "__var")).alias("r2"),
     )
 
 

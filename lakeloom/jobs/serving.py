@@ -1,139 +1,89 @@
 """Answer scoring requests with the model version each request refers to.
 
-For every request the model reference (alias, stage or version) is resolved as
-of ``sent_at`` from the registry log. The version's source run names the model
-recipe (numeric-only, all features, log price, ridge; or categorical, all
-features, scaled, ridge classifier); each recipe used by some request is fitted
-once on the feature table's training rows, and the accepted request rows are
-scored in their own layout: raw feature columns go through the model's one-hot
-stage, already encoded columns skip it. Rejected requests and references that
-resolve to nothing give one error row each.
+For every request the model reference (alias, stage or version) is resolved as of
+``sent_at`` from the registry log. The model stored with that version's registration
+answers: an intercept, a weight per feature, and tree leaves that add their value where
+all their tests hold. Request rows become maps from feature names to numbers, so both
+request layouts and all model families are scored by one expression, without fitting
+anything. Rejected requests and references that lead to no stored model give error rows.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.jobs import ml
 from lakeloom.jobs.common import source_table
-from lakeloom.jobs.runs import LAPTOP_INPUT_SCHEMA
-from lakeloom.models import fitting
 from lakeloom.operators import registry, requests
 
 LAPTOP_PREFIX = "laptop-price-"
 CHURN_PREFIX = "churn-risk-"
 
 
-def laptop_recipe(run_name: F.Column) -> F.Column:
-    """The laptop run kind a logged run name stands for."""
-    n = F.lower(F.coalesce(run_name, F.lit("")))
-    return (F.when(n.contains("log"), "log_price").when(n.contains("ridge"), "ridge")
-            .when(n.contains("numeric"), "numeric").otherwise("all_features"))
+def feature_map(cells: DataFrame, numeric: list[str], categories: list[str]) -> DataFrame:
+    """request_id, row_index and ``features``: numbers by name, and 1 for each ``<category>_<value>``."""
+    numbers = [F.struct(F.lit(c).alias("k"), F.col(f"`{c}`").try_cast("double").alias("v")) for c in numeric]
+    flags = [F.struct(F.concat(F.lit(f"{c}_"), F.coalesce(c, F.lit(""))).alias("k"), F.lit(1.0).alias("v")) for c in categories]
+    return cells.select("request_id", "row_index", F.map_from_entries(F.array(*numbers, *flags)).alias("features"))
 
 
-def churn_recipe(run_name: F.Column) -> F.Column:
-    """The churn run kind a logged run name stands for."""
-    n = F.lower(F.coalesce(run_name, F.lit("")))
-    return (F.when(n.contains("ridge"), "ridge_classifier").when(n.contains("scal"), "scaled")
-            .when(n.contains("categor"), "categorical").otherwise("all_features"))
+def stored_model_score(features: Column, intercept: Column, weights: Column, rules: Column) -> Column:
+    """The intercept plus all weights and rules. Absent features are 0; a missing number that the model uses gives NULL."""
+    def value(name: Column) -> Column:
+        return F.when(F.map_contains_key(features, name), F.element_at(features, name)).otherwise(0.0)
 
+    def holds(test: Column) -> Column:
+        x = value(test["feature"])
+        above = F.when(test["above"].isNull(), True).otherwise(x > test["above"])
+        return above & F.when(test["upto"].isNull(), True).otherwise(x <= test["upto"])
 
-def _resolved(spark: SparkSession, tables_dir: str, prefix: str, recipe) -> tuple[DataFrame, DataFrame]:
-    reqs = source_table(spark, tables_dir, "score_requests").where(F.col("endpoint").startswith(prefix))
-    events = source_table(spark, tables_dir, "model_versions")
-    runs = source_table(spark, tables_dir, "tracking_runs").select("run_id", "run_name")
-    resolved = registry.resolve_requests(reqs, events)
-    sources = events.where(F.col("action") == "register").groupBy("model_name", "version").agg(
-        F.min_by("run_id", F.struct("event_time", "event_id")).alias("run_id"))
-    with_recipe = (
-        resolved.join(sources, (resolved.model_name == sources.model_name)
-                      & (resolved.resolved_version == sources.version), "left")
-        .join(runs, "run_id", "left")
-        .select("request_id", resolved.model_name, "resolved_version",
-                F.when(F.col("resolved_version").isNotNull(), recipe(F.col("run_name"))).alias("recipe"))
-    )
-    return reqs, with_recipe
-
+    def leaf(rule: Column) -> Column:
+        reached = F.forall(rule["tests"], holds)
+        return F.when(reached, rule["value"]).when(~reached, 0.0)
 
-def _score_layout(fitted: fitting.FittedModel, cells: DataFrame, encoded: bool, signature) -> DataFrame:
-    if encoded:
-        needed = fitted.numeric + [n for n in fitted.feature_names if n not in fitted.numeric]
-        typed = cells.select("request_id", "row_index",
-                             *[(F.col(f"`{n}`").try_cast("double") if n in cells.columns else F.lit(0.0)).alias(n)
-                               for n in needed])
-        return fitting.score(fitted.encoded_input_model(), typed)
-    typed = requests.conform(cells, signature)
-    return fitting.score(fitted.model, typed)
+    linear = F.aggregate(weights, F.lit(0.0), lambda total, w: total + w["weight"] * value(w["feature"]))
+    return intercept + linear + F.aggregate(rules, F.lit(0.0), lambda total, r: total + leaf(r))
 
 
-def _answer(resolved: DataFrame, reqs: DataFrame, scored: DataFrame, outputs: list[str]) -> DataFrame:
+def _answers(spark: SparkSession, tables_dir: str, features: DataFrame, reqs: DataFrame) -> DataFrame:
+    """One row per accepted request row or rejected request, with the stored model's ``output`` and ``score``, or ``error``."""
+    events = source_table(spark, tables_dir, "model_versions")
+    registered = events.where("action = 'register'").groupBy("model_name", "version").agg(
+        F.min_by("event_id", F.struct("event_time", "event_id")).alias("event_id"))
+    resolved = registry.resolve_requests(reqs, events).select("request_id", "model_name", F.col("resolved_version").alias("version"))
+    models = resolved.join(registered, ["model_name", "version"], "left").join(source_table(spark, tables_dir, "served_models"), "event_id", "left")
     checked = requests.payload_rows(reqs).select("request_id", "row_index", F.col("error").alias("request_error"))
-    base = checked.join(resolved, "request_id", "left")
-    out = base.join(scored, ["request_id", "row_index"], "left")
-    error = F.coalesce(F.col("request_error"),
-                       F.when(F.col("resolved_version").isNull(), F.lit("model_not_found")))
-    return out.select(
-        "request_id", "row_index", "model_name", "resolved_version", "recipe",
-        *[F.when(error.isNull(), F.col(c)).alias(c) for c in outputs],
-        error.alias("error"),
+    rows = (
+        checked.join(reqs.select("request_id", "model_ref"), "request_id").join(models, "request_id", "left")
+        .join(features, ["request_id", "row_index"], "left")
+    )
+    error = (
+        F.when(F.col("request_error").isNotNull(), F.col("request_error"))
+        .when(F.col("model_ref").isNull(), "no_model_named")
+        .when(F.col("version").isNull(), "model_not_found")
+        .when(F.col("output").isNull(), "model_not_stored")
     )
+    score = stored_model_score(F.col("features"), F.col("intercept"), F.col("weights"), F.col("rules"))
+    return rows.select("request_id", "row_index", "model_name", F.col("version").alias("resolved_version"), "output",
+                       F.when(error.isNull(), score).alias("score"), error.alias("error"))
 
 
 def laptop_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted prices per accepted request row from the referenced model version, or an error row."""
-    reqs, resolved = _resolved(spark, tables_dir, LAPTOP_PREFIX, laptop_recipe)
-    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
-    recipes = [r[0] for r in resolved.where(F.col("recipe").isNotNull()).select("recipe").distinct().collect()]
-    # Validated once, then read by every (recipe, layout) part.
-    raw = requests.accepted_cells(reqs, "laptop_raw").persist(StorageLevel.MEMORY_AND_DISK)
-    enc = requests.accepted_cells(reqs, "laptop_encoded").persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    split = ml.laptop_split(spark, tables_dir)
-    try:
-        for recipe in sorted(recipes):
-            fitted, _, _ = ml.fit_laptop_run(split, recipe)
-            mine = resolved.where(F.col("recipe") == recipe).select("request_id")
-            for cells, encoded in ((raw, False), (enc, True)):
-                rows = cells.join(mine, "request_id")
-                parts.append(_score_layout(fitted, rows, encoded, LAPTOP_INPUT_SCHEMA)
-                             .select("request_id", "row_index", "prediction"))
-        scored = parts[0] if parts else spark.createDataFrame([], "request_id bigint, row_index int, prediction double")
-        for p in parts[1:]:
-            scored = scored.unionByName(p)
-        return ml.store_result(spark, _answer(resolved, reqs, scored, ["prediction"]), "laptop_request_answers")
-    finally:
-        split.release()
-        for df in (resolved, raw, enc):
-            df.unpersist()
-
-
-CHURN_INPUT = [(c, "double") for c in requests.CHURN_REQUIRED]
+    """Predicted price per accepted request row from the referenced model version, or an error row."""
+    reqs = source_table(spark, tables_dir, "score_requests").where(F.col("endpoint").startswith(LAPTOP_PREFIX))
+    numbers = requests.LAPTOP_RAW_NUMERIC
+    raw = feature_map(requests.accepted_cells(reqs, "laptop_raw"), numbers, [c for c in requests.LAPTOP_RAW if c not in numbers])
+    encoded = feature_map(requests.accepted_cells(reqs, "laptop_encoded"), requests.LAPTOP_ENCODED, [])
+    answers = _answers(spark, tables_dir, raw.unionByName(encoded), reqs)
+    price = F.when(F.col("output") == "log_price", F.exp("score")).otherwise(F.col("score"))
+    return answers.select("request_id", "row_index", "model_name", "resolved_version", price.alias("prediction"), "error")
 
 
 def churn_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Churn class and probability per accepted request row from the referenced model version, or an error row."""
-    reqs, resolved = _resolved(spark, tables_dir, CHURN_PREFIX, churn_recipe)
-    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
-    recipes = [r[0] for r in resolved.where(F.col("recipe").isNotNull()).select("recipe").distinct().collect()]
-    cells = requests.accepted_cells(reqs, "churn").persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    split = ml.churn_split(spark, tables_dir)
-    try:
-        for recipe in sorted(recipes):
-            fitted, _, _ = ml.fit_churn_run(split, recipe)
-            mine = resolved.where(F.col("recipe") == recipe).select("request_id")
-            rows = cells.join(mine, "request_id")
-            parts.append(_score_layout(fitted, rows, True, CHURN_INPUT)
-                         .select("request_id", "row_index", "probability", F.col("prediction").cast("int")))
-        scored = parts[0] if parts else spark.createDataFrame(
-            [], "request_id bigint, row_index int, probability double, prediction int")
-        for p in parts[1:]:
-            scored = scored.unionByName(p)
-        return ml.store_result(spark, _answer(resolved, reqs, scored, ["probability", "prediction"]),
-                               "churn_request_answers")
-    finally:
-        split.release()
-        for df in (resolved, cells):
-            df.unpersist()
+    """Churn class and, where the model gives one, probability per accepted request row, or an error row."""
+    reqs = source_table(spark, tables_dir, "score_requests").where(F.col("endpoint").startswith(CHURN_PREFIX))
+    features = feature_map(requests.accepted_cells(reqs, "churn"), requests.CHURN_REQUIRED, [])
+    answers = _answers(spark, tables_dir, features, reqs)
+    probability = F.when(F.col("output") == "churn", 1 / (1 + F.exp(-F.col("score"))))
+    return answers.select("request_id", "row_index", "model_name", "resolved_version", probability.alias("probability"),
+                          (F.col("score") > 0).cast("int").alias("prediction"), "error")

@@ -15,11 +15,12 @@ from lakeloom.operators.ranking import running_totals
 def regression_metrics(scored: DataFrame, label: str, prediction: str, by: list[str] | None = None) -> DataFrame:
     """rmse, mse, mae and r2 = 1 - SSE / (sum of squares around the label mean); rows counted.
 
-    r2 is computed as 1 - mse / var_pop(label), the same ratio without a second pass.
+    r2 is computed as 1 - mse / var_pop(label), the same ratio without a second pass;
+    it is NULL when all labels are equal. Rows without a label count but add no error.
     """
     err = F.col(prediction).cast("double") - F.col(label).cast("double")
     y = F.col(label).cast("double")
-    rows = scored.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
+    rows = scored.where(F.col(prediction).isNotNull())
     grouped = rows.groupBy(*(by or []))
     agg = grouped.agg(
         F.count(F.lit(1)).alias("num_rows"),
@@ -31,7 +32,7 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str, by: list[
     return agg.select(
         *(by or []), "num_rows",
         F.sqrt("mse").alias("rmse"), "mse", "mae", "mean_error",
-        (F.lit(1.0) - F.col("mse") / F.col("__var")).alias("r2"),
+        (F.lit(1.0) - F.try_divide("mse", "__var")).alias("r2"),
     )
 
 

@@ -13,8 +13,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stored tables, checkpoints and streaming progress all live below it, so they
-    survive the loss of any executor. Only when the session names no such folder
-    (a local test session) is a fresh local one created and registered.
+    survive the loss of any executor. Only a session on one machine may do without:
+    it gets a fresh local folder. On a cluster a missing setting is an error, because
+    each machine would write to its own disk.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -23,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="lakeloom-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -43,5 +46,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def folder_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers ``n`` of all folders ``<prefix><n>`` directly below ``path``."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = [f.getPath().getName() for f in hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)]
+    return [int(n.removeprefix(prefix)) for n in found if n.startswith(prefix) and n.removeprefix(prefix).isdigit()]
+
+
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:10]

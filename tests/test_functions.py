@@ -87,7 +87,7 @@ def test_churn_derived_features(spark):
            "Gender string, Age string, Tenure string, Balance string, NumOfProducts string, HasCrCard string, " \
            "IsActiveMember string, EstimatedSalary string, Exited string, source_file string, arrived_at timestamp"
     rows = [  # made up for the test
-        ("1", "15000007", "Ann", "691", "Germany", "Female", "38", "5", "114753.76", "1", "1", "0", "107665.02", "0",
+        ("1", "15000007", "Ann", "512", "France", "Male", "44", "3", "80000.5", "2", "0", "0", "41000.25", "0",
          "f", None),
         ("2", "15000008", "Bo", "700", "Spain", "Male", "50", "4", "0", "0", "1", "1", "1.0", "1", "f", None),
         ("3", "x", "Cy", "38.0", "Spain", "M", "30", "3", "n/a", "2", "1", "1", "1", "yes", "f", None),
@@ -95,7 +95,7 @@ def test_churn_derived_features(spark):
     out = {r.RowNumber if hasattr(r, "RowNumber") else i: r for i, r in
            enumerate(churn.features(spark.createDataFrame(rows, cols)).collect())}
     a, b, c = out[0], out[1], out[2]
-    assert (a.IsActive_by_CreditCard, a.Products_Per_Tenure, a.ZeroBalance, a.AgeCat) == (0, 5.0, 0, 2)
+    assert (a.IsActive_by_CreditCard, a.Products_Per_Tenure, a.ZeroBalance, a.AgeCat) == (0, 1.5, 0, 2)
     assert (b.Products_Per_Tenure, b.ZeroBalance, b.AgeCat, b.IsActive_by_CreditCard) == (None, 1, 2, 1)
     assert (c.CustomerId, c.CreditScore, c.Balance, c.ZeroBalance, c.Exited, c.AgeCat) == (None, None, None, None,
                                                                                          None, 2)

@@ -104,6 +104,25 @@ def test_daily_batches_one_version_per_day(spark):
     assert t.read_as_of(1).count() == 4 and "day" not in t.read_as_of(1).columns
 
 
+def test_a_load_that_broke_off_never_shows(spark, monkeypatch):
+    """The data of the second load is written, its history row is not."""
+    t = VersionedTable(spark, fresh_dir(spark, "vf"))
+    t.write(rows(spark, 4))
+    with monkeypatch.context() as broken:
+        broken.setattr(VersionedTable, "_append_history", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            t.write(rows(spark, 5))
+    assert t.write(rows(spark, 2)) == 2
+    assert t.read_as_of(2).count() == 6 and [h.version for h in t.history().collect()] == [0, 2]
+
+
+def test_rows_without_a_day_are_a_batch(spark):
+    t = VersionedTable(spark, fresh_dir(spark, "vn"))
+    df = rows(spark, 5).withColumn("day", F.when(F.col("id") > 1, F.lit("2024-01-01").cast("date")))
+    assert [(h.landing_day is None, h.num_output_rows) for h in t.write_batches(df, "day").collect()] == [(True, 2), (False, 3)]
+    assert t.read_as_of(1).count() == 5
+
+
 def test_parameterised_sql_over_a_stored_table(spark, lake):
     lake.overwrite(rows(spark, 6), "silver", "t")
     out = lake.sql("SELECT count(*) AS n FROM IDENTIFIER(:t) WHERE id >= :low", tables={"t": ("silver", "t")}, low=2)
