@@ -35,7 +35,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages of 35 words or more that occur more than once; other texts stay as they are."""
     text = F.when(F.col("result.n_removed") > 0, F.col("result.kept")).otherwise(F.col("text"))
-    cleaned = repeats.without_repeats(docs).withColumn("text", text)
+    cleaned = repeats.without_repeats(docs.drop("n_chars")).withColumn("text", text)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

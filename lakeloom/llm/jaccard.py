@@ -4,8 +4,9 @@ Every document is the set of its five-word runs. Min-hashing embeds each set int
 ``TOKENS`` tokens, of which two sets share about as large a part as they share of their
 runs. Starting from one root per run of the method, a node passes each of its sets on to
 the child named by the token at a sampled place, so sets that share tokens stay together
-and others part. Small nodes are compared by brute force; larger ones are split again at
-several more places. The number of runs brings the chance to miss a pair below ``miss``.
+and others part. Small nodes are compared by brute force. In a larger one every set
+is compared with one of them; those very close to it are linked and done, as in the
+groups of copies that no token parts, and the rest is split again at several more places. The number of runs brings the chance to miss a pair below ``miss``.
 
 Sets that a node found alike form candidate groups. Within them all pairs are compared
 exactly, on the whole texts, and counted without being written out. Equal sets are
@@ -46,31 +47,34 @@ def tokens(shingle_set: np.ndarray) -> np.ndarray:
     """The set's min-hash tokens; the set may be of any size."""
     best = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingle_set), 4096):
-        h = shingle_set[None, start : start + 4096] * _SEEDS[:, None]
-        best = np.minimum(best, (h ^ (h >> np.uint64(31))).min(1))
+        best = np.minimum(best, (shingle_set[None, start : start + 4096] * _SEEDS[:, None]).min(1))
     return mix(best).astype(np.uint32)
 
 
-def alike(sketches: np.ndarray, split: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all pairs of rows sharing at least ``least`` of their tokens (across ``split``, if it isn't 0).
+def bounds(least: float) -> tuple[float, float]:
+    """Token shares from which a row is linked with another, and from which it needs no comparisons of its own.
 
-    Jaccard distance obeys the triangle inequality. A row that is very close to the
-    row it is compared with needs no comparisons of its own: whatever it would link
-    with is near that row too. Large groups of near copies so take few comparisons.
+    Jaccard distance obeys the triangle inequality: what is near a row that is very
+    close to a second one is near the second one too. Links therefore reach further
+    than ``least``, and large groups of near copies take few comparisons.
     """
+    return 1.5 * least - 0.5, 1 - (1 - least) / 2
+
+
+def alike(sketches: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all pairs of rows sharing at least ``least`` of their tokens."""
     a, b, open_rows = [], [], np.ones(len(sketches), bool)
-    wide = 2 * least - 1
+    link, settled = bounds(least)
     for i in range(len(sketches)):
         if open_rows[i]:
+            open_rows[i] = False
             rest = np.flatnonzero(open_rows)
-            rest = rest[rest != i]
             share = (sketches[rest] == sketches[i]).mean(1)
-            near = rest[share >= (least + wide) / 2 if not split else share >= least]
+            near = rest[share >= link]
             a.append(np.full(len(near), i))
             b.append(near)
-            open_rows[i] = False
-            open_rows[rest[share >= 1 - (least - wide) / 2]] = False
-    return (np.concatenate(a), np.concatenate(b)) if a else (np.zeros(0, int), np.zeros(0, int))
+            open_rows[rest[share >= settled]] = False
+    return np.concatenate(a), np.concatenate(b)
 
 
 def exact_links(sets: list[np.ndarray], split: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -119,48 +123,74 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, miss: float = 1e-4,
                 rows.append((int(np.bitwise_xor.reduce(mix(s + np.uint64(len(s)))).astype(np.int64)), tokens(s).tobytes()) if len(s) else (None, None))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "item": pd.array([r[0] for r in rows], "Int64"), "tokens": [r[1] for r in rows]})
 
-    embedded = keyed.mapInPandas(embed, "doc_id long, key long, item long, tokens binary")
+    embedded = cut(keyed.mapInPandas(embed, "doc_id long, key long, item long, tokens binary"))
     sets = cut(embedded.where("item is not null").groupBy("item").agg(F.count("*").alias("copies"), F.min("key").alias("key"), F.first("tokens").alias("tokens")))
     bins = sets.count() // 2048 + 1
     runs = math.ceil(math.log(miss) / math.log(1 - similarity)) + 4
 
-    def children(places: int, first: bool):
-        def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                t = np.frombuffer(b"".join(batch["tokens"]), np.uint32).reshape(-1, TOKENS) if len(batch) else np.zeros((0, TOKENS), np.uint32)
-                node = np.zeros(len(t), np.uint64) if first else batch["node"].to_numpy().astype(np.uint64)
-                for k in range(places):
-                    at = np.full(len(t), k) if first else (mix(node + np.uint64(k)) % np.uint64(TOKENS)).astype(int)
-                    child = mix(node * np.uint64(0x9E3779B97F4A7C15) + at.astype(np.uint64) * np.uint64(1 << 32) + t[np.arange(len(t)), at])
-                    yield pd.DataFrame({"item": batch["item"], "node": child.astype(np.int64)})
-        return split
-
-    leaves, nodes = [], sets.mapInPandas(children(runs, True), "item long, node long")
+    def tokens_of(batch: pd.DataFrame, column: str = "tokens") -> np.ndarray:
+        return np.frombuffer(b"".join(batch[column]), np.uint32).reshape(-1, TOKENS)
+
+    def child(node: np.ndarray, place: np.ndarray, t: np.ndarray) -> np.ndarray:
+        return mix(node * np.uint64(0x9E3779B97F4A7C15) + (place.astype(np.uint64) << np.uint64(32)) + t[np.arange(len(t)), place]).astype(np.int64)
+
+    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            t = tokens_of(batch)
+            for run in range(runs):
+                yield pd.DataFrame({"item": batch["item"], "node": child(np.zeros(len(t), np.uint64), np.full(len(t), run), t)})
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Links to the node's chosen set (``link``), and the children of sets that aren't settled by it."""
+        link, settled = bounds(similarity - 0.15)
+        for batch in batches:
+            t, node, items, chosen = tokens_of(batch), batch["node"].to_numpy().astype(np.uint64), batch["item"].to_numpy(), batch["chosen"].to_numpy()
+            share = (t == tokens_of(batch, "chosen_tokens")).mean(1)
+            near = (share >= link) & (items != chosen)
+            yield pd.DataFrame({"item": items[near], "node": chosen[near], "link": True})
+            rest = share < settled
+            for k in range(BRANCHES):
+                place = (mix(node[rest] + np.uint64(k)) % np.uint64(TOKENS)).astype(int)
+                yield pd.DataFrame({"item": items[rest], "node": child(node[rest], place, t[rest]), "link": False})
+
+    sketches = sets.select("item", "tokens")
+    nodes, leaves, links = sets.mapInPandas(start, "item long, node long"), [], []
     for level in range(LEVELS):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("chosen")).where("size > 1")
         nodes = cut(nodes.join(sizes, "node"))
         last = level == LEVELS - 1
         leaves.append(nodes if last else nodes.where(F.col("size") <= SMALL))
         large = nodes.where(F.col("size") > SMALL)
         if last or large.isEmpty():
             break
-        nodes = large.join(sets.select("item", "tokens"), "item").mapInPandas(children(BRANCHES, False), "item long, node long").distinct()
+        chosen = sketches.select(F.col("item").alias("chosen"), F.col("tokens").alias("chosen_tokens"))
+        parted = cut(large.join(sketches, "item").join(chosen, "chosen").mapInPandas(split, "item long, node long, link boolean"))
+        links.append(parted.where("link").select(F.col("item").alias("a"), F.col("node").alias("b")))
+        nodes = parted.where("not link").select("item", "node").distinct()
     found = leaves[0]
     for more in leaves[1:]:
         found = found.unionByName(more)
 
     def connect(task: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, g in task.groupby(["node", "left", "right"]):
-            g = g.sort_values(["own", "item"])
-            sketches, items = np.frombuffer(b"".join(g["tokens"]), np.uint32).reshape(-1, TOKENS), g["item"].to_numpy()
-            a, b = alike(sketches, 0, similarity - 0.15)
-            root = forest(len(g), a, b)
-            out.append(pd.DataFrame({"a": items, "b": items[root]})[root != np.arange(len(g))])
-        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}).astype("int64")
-
-    dealt = with_pair_tasks(found.join(sets.select("item", "tokens"), "item"), F.col("node"), F.col("size"), F.col("item"), 4 * BLOCK, bins)
-    candidates = components(dealt.groupBy("task").applyInPandas(connect, "a long, b long"))
+        task = task.sort_values(["node", "left", "right", "item"], ignore_index=True)
+        keys, items, t = task[["node", "left", "right"]].to_numpy(), task["item"].to_numpy(), tokens_of(task)
+        first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)]))
+        size = np.diff(np.concatenate([first, [len(keys)]]))
+        pairs = first[size == 2]  # most nodes, all at once
+        pairs = pairs[(t[pairs] == t[pairs + 1]).mean(1) >= bounds(similarity - 0.15)[0]]
+        a, b = [items[pairs + 1]], [items[pairs]]
+        for lo, n in zip(first[size > 2], size[size > 2]):
+            root = forest(n, *alike(t[lo : lo + n], similarity - 0.15))
+            joined = np.flatnonzero(root != np.arange(n))
+            a.append(items[lo + joined])
+            b.append(items[lo + root[joined]])
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
+
+    dealt = with_pair_tasks(found.join(sketches, "item"), F.col("node"), F.col("size"), F.col("item"), 4 * BLOCK, bins)
+    edges = dealt.select("task", "node", "left", "right", "item", "tokens").groupBy("task").applyInPandas(connect, "a long, b long")
+    for more in links:
+        edges = edges.unionByName(more)
+    candidates = components(edges)
     group_sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
     members = cut(candidates.join(group_sizes, "component").join(sets.select("item", "key", "copies"), "item"))
     texts = keyed.select("key", "text").join(members.hint("shuffle_hash"), "key")

@@ -11,8 +11,8 @@ parts that fit into memory:
    rare prefixes share a group. A prefix with more suffixes than fit into a group is
    extended to the full window length; there the prefix is itself a node of the tree and
    counting, which Spark does before it shuffles, takes the place of building.
-3. Subtrees. Each group's tree is built level by level: the nodes of depth ``2 d`` are
-   the pairs of nodes of depth ``d`` that follow each other. Nodes of depth ``length``
+3. Subtrees. Each group's tree is built level by level, from nodes a quarter as deep as
+   a window: the nodes of depth ``2 d`` are pairs of nodes of depth ``d`` in a row. Nodes of depth ``length``
    with two leaves or more are the repeats.
 """
 
@@ -57,7 +57,8 @@ def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
         valid[a : max(a, b - length + 1)] = True
     if not valid.any():
         return [starts[:0] for _ in texts]
-    node, depth = np.unique(words.codes(), return_inverse=True)[1].astype(np.int64), 1
+    depth = (length + 3) // 4
+    node = np.unique(grams(words.codes(), depth), return_inverse=True)[1].astype(np.int64)
     while depth < length:
         step = min(depth, length - depth)
         node = np.unique(node[:-step] * (node.max() + 1) + node[step:], return_inverse=True)[1]
@@ -81,8 +82,8 @@ def without_repeats(docs: DataFrame, length: int = 35, group_rows: int = GROUP_R
     Every word covered by a repeated window goes, in every place. Windows are judged on
     the texts as given. Texts without a repeat keep all words; missing texts have none.
     """
-    others = [c for c in docs.columns if c != text]
-    keyed = docs.select(F.struct(F.lit(0), *others).alias("row"), F.col(text).alias("text"), F.xxhash64(*sorted({"doc_id"} & {*others}), text).alias("key"))
+    others = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c != text}
+    keyed = docs.select(*[F.col(c).alias(n) for c, n in others.items()], F.col(text).alias("text"), F.xxhash64(*sorted({"doc_id"} & {*others}), text).alias("key"))
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -92,15 +93,14 @@ def without_repeats(docs: DataFrame, length: int = 35, group_rows: int = GROUP_R
             if parts:
                 yield pd.DataFrame(dict(zip(("prefix", "key", "first", "n"), map(np.concatenate, zip(*parts)))))
 
-    found = keyed.select("key", "text").where("text is not null").mapInPandas(find_anchors, "prefix long, key long, first int, n int")
+    found = cut(keyed.select("key", "text").where("text is not null").mapInPandas(find_anchors, "prefix long, key long, first int, n int"))
+    groups = found.count() // group_rows + 1
     common = found.groupBy("prefix").agg(F.count("*").alias("rows")).where("rows > 1")
-    suffixes = cut(found.join(common, "prefix").select("prefix", "key", "first", "n", (F.col("rows") > group_rows).alias("long_prefix")))
-    groups = suffixes.count() // group_rows + 1
 
     texts = keyed.repartition("key")  # Spark runs this exchange once for all three joins below
 
-    def located(rows: DataFrame) -> DataFrame:
-        by_text = rows.groupBy("key").agg(F.collect_set(F.struct("prefix", "first", "n")).alias("at"))
+    def located(prefixes: DataFrame) -> DataFrame:
+        by_text = found.join(prefixes, "prefix").groupBy("key").agg(F.collect_set(F.struct("prefix", "first", "n")).alias("at"))
         return texts.join(by_text.hint("shuffle_hash"), "key")
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,9 +129,9 @@ def without_repeats(docs: DataFrame, length: int = 35, group_rows: int = GROUP_R
                 starts = np.concatenate([np.arange(s["first"], s["first"] + s["n"]) for s in at])
                 yield pd.DataFrame({"window": windows[starts], "key": key, "a": starts.astype(np.int32)})
 
-    short = located(suffixes.where("not long_prefix")).mapInPandas(cut_out, "group long, key long, first int, words binary")
+    short = located(common.where(F.col("rows") <= group_rows)).mapInPandas(cut_out, "group long, key long, first int, words binary")
     trees = short.groupBy("group").applyInPandas(build, "key long, a int, b int")
-    windows = located(suffixes.where("long_prefix")).mapInPandas(full_prefixes, "window long, key long, a int")
+    windows = located(common.where(F.col("rows") > group_rows)).mapInPandas(full_prefixes, "window long, key long, a int")
     nodes = windows.groupBy("window").agg(F.count("*").alias("leaves")).where("leaves > 1")
     runs = trees.unionByName(windows.join(nodes, "window", "left_semi").select("key", "a", F.col("a").alias("b")))
     covered = runs.groupBy("key").agg(F.collect_list(F.struct("a", "b")).alias("runs"))
@@ -151,4 +151,4 @@ def without_repeats(docs: DataFrame, length: int = 35, group_rows: int = GROUP_R
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256", "kept"])
 
     joined = with_results(texts.join(covered.hint("shuffle_hash"), "key", "left"), ["text", "runs"], remove, "n_words long, n_removed long, kept_sha256 string, kept string")
-    return joined.select(*[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns], "result")
+    return joined.select(*[F.col(others.get(c, "text")).alias(c) for c in docs.columns], "result")
