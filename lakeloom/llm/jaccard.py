@@ -138,35 +138,39 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, miss: float = 1e-4,
         for batch in batches:
             t = tokens_of(batch)
             for run in range(runs):
-                yield pd.DataFrame({"item": batch["item"], "node": child(np.zeros(len(t), np.uint64), np.full(len(t), run), t)})
+                yield pd.DataFrame({"item": batch["item"], "node": child(np.zeros(len(t), np.uint64), np.full(len(t), run), t), "near": batch["item"]})
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Links to the node's chosen set (``link``), and the children of sets that aren't settled by it."""
+        """Links to the node's chosen set (``link``), and the children of sets that aren't settled by it.
+
+        ``near`` is the set that a set is linked with already, or itself.
+        """
         link, settled = bounds(similarity - 0.15)
         for batch in batches:
             t, node, items, chosen = tokens_of(batch), batch["node"].to_numpy().astype(np.uint64), batch["item"].to_numpy(), batch["chosen"].to_numpy()
             share = (t == tokens_of(batch, "chosen_tokens")).mean(1)
             near = (share >= link) & (items != chosen)
-            yield pd.DataFrame({"item": items[near], "node": chosen[near], "link": True})
-            rest = share < settled
+            yield pd.DataFrame({"item": items[near], "node": chosen[near], "near": chosen[near], "link": True})
+            rest, linked = share < settled, np.where(near, chosen, items)
             for k in range(BRANCHES):
                 place = (mix(node[rest] + np.uint64(k)) % np.uint64(TOKENS)).astype(int)
-                yield pd.DataFrame({"item": items[rest], "node": child(node[rest], place, t[rest]), "link": False})
+                yield pd.DataFrame({"item": items[rest], "node": child(node[rest], place, t[rest]), "near": linked[rest], "link": False})
 
     sketches = sets.select("item", "tokens")
-    nodes, leaves, links = sets.mapInPandas(start, "item long, node long"), [], []
+    nodes, leaves, links = sets.mapInPandas(start, "item long, node long, near long"), [], []
     for level in range(LEVELS):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("chosen")).where("size > 1")
-        nodes = cut(nodes.join(sizes, "node"))
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("chosen"), F.min("near").alias("one"), F.max("near").alias("other"))
+        apart = sizes.where("one <> other").drop("one", "other")  # elsewhere all sets are linked with the same one
+        nodes = cut(nodes.drop("near").join(apart, "node"))
         last = level == LEVELS - 1
         leaves.append(nodes if last else nodes.where(F.col("size") <= SMALL))
         large = nodes.where(F.col("size") > SMALL)
         if last or large.isEmpty():
             break
         chosen = sketches.select(F.col("item").alias("chosen"), F.col("tokens").alias("chosen_tokens"))
-        parted = cut(large.join(sketches, "item").join(chosen, "chosen").mapInPandas(split, "item long, node long, link boolean"))
+        parted = cut(large.join(sketches, "item").join(chosen, "chosen").mapInPandas(split, "item long, node long, near long, link boolean"))
         links.append(parted.where("link").select(F.col("item").alias("a"), F.col("node").alias("b")))
-        nodes = parted.where("not link").select("item", "node").distinct()
+        nodes = parted.where("not link").groupBy("item", "node").agg(F.min("near").alias("near"))
     found = leaves[0]
     for more in leaves[1:]:
         found = found.unionByName(more)
