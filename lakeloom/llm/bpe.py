@@ -30,7 +30,7 @@ from lakeloom.llm.tables import with_results
 _SPACES = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 _CONTROLS = "\x1c\x1d\x1e\x1f"
 #: Encoded words kept per task; a full table starts anew, which costs time but changes nothing.
-CACHE = 300_000
+CACHE = 250_000
 
 
 def byte_letters() -> list[str]:
@@ -49,6 +49,7 @@ class MergeAutomaton:
         self.parts: dict[int, tuple[int, int]] = {}
         self.taken: dict[tuple[int, int], int] = {}
         self.arcs: dict[tuple[int, int], bool] = {}
+        self.steps: dict[str, tuple[int, int]] = {}
         made = {u + v for u, v in merges}
         self.reached = {i for t, i in vocab.items() if t not in made}
         for rank, (u, v) in enumerate(merges):
@@ -80,26 +81,33 @@ class MergeAutomaton:
                 before, token = min(before, other + 1), self.parts[token][0]
         return False
 
-    def encode(self, symbols: list[str]) -> list[int]:
-        """Token ids of one word given as symbols, the last with the word end."""
-        text, ends, at = "".join(symbols), [], 0
-        for s in symbols:
-            at += len(s)
-            ends.append(at)
-        states, came = {0: -1}, {}
-        for end in ends:
-            for start in states:  # from the left: longer tokens first
-                token = self.vocab.get(text[start:end]) if end - start <= self.longest else None
-                if token in self.reached and (start == 0 or self.arc(states[start], token)):
-                    came[end], reached = start, token
-                    break
-            else:
-                continue
-            states[end] = reached
-        ids = []
+    def _last(self, text: str, start_of_text: int, tokens: list[int], end: str = "") -> tuple[int, int]:
+        """The last token of the encoding of ``text`` and where it starts, given the last tokens of all shorter beginnings."""
+        for start in range(start_of_text, len(text)):  # longer tokens first
+            token = self.vocab.get(text[start:] + end)
+            if token in self.reached and (start == 0 or self.arc(tokens[start], token)):
+                return token, start
+        raise ValueError(f"no token for {text[-1]!r}")
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of one word, a letter being a symbol. The transition of every beginning of a word is kept."""
+        if len(self.steps) >= CACHE:
+            self.steps.clear()
+        tokens, starts, known = [-1], [0], self.steps
+        for end in range(1, len(text)):
+            beginning = text[:end]
+            found = known.get(beginning)
+            if found is None:
+                found = self._last(beginning, max(0, end - self.longest), tokens)
+                if end <= 32:
+                    known[beginning] = found
+            tokens.append(found[0])
+            starts.append(found[1])
+        token, at = self._last(text, max(0, len(text) - self.longest), tokens, self.word_end)
+        ids = [token]
         while at:
-            ids.append(states[at])
-            at = came[at]
+            ids.append(tokens[at])
+            at = starts[at]
         return ids[::-1]
 
 
@@ -110,8 +118,7 @@ class Tokenizer:
         spec = json.loads(definition)
         model = spec["model"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.end = model.get("end_of_word_suffix") or ""
-        self.automaton = MergeAutomaton(model["vocab"], merges, self.end)
+        self.automaton = MergeAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.labels = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
@@ -122,9 +129,7 @@ class Tokenizer:
         self.words: dict[str, tuple[bytes, str]] = {}
 
     def _word(self, word: str) -> tuple[bytes, str]:
-        symbols = [self.letters[b] for b in word.encode("utf-8", "replace")]
-        symbols[-1] += self.end
-        ids = self.automaton.encode(symbols)
+        ids = self.automaton.encode(word if word.isalpha() and word.isascii() else "".join([self.letters[b] for b in word.encode("utf-8", "replace")]))
         found = b"".join(i.to_bytes(4, "little") for i in ids), " ".join(self.labels[i] for i in ids)
         if len(self.words) >= CACHE:
             self.words.clear()

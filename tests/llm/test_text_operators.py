@@ -66,7 +66,7 @@ def test_merge_automaton_accepts_what_merging_in_order_gives():
     for n in range(1, 11):
         for k in range(2**n):
             word = ["ab"[k >> i & 1] for i in range(n)]
-            assert automaton.encode(word) == merged(word), word
+            assert automaton.encode("".join(word)) == merged(word), word
 
 
 PAGE = """<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header><div class="cookieNotice">We use cookies</div>
