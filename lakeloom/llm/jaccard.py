@@ -140,21 +140,20 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, miss: float = 1e-4,
             for run in range(runs):
                 yield pd.DataFrame({"item": batch["item"], "node": child(np.zeros(len(t), np.uint64), np.full(len(t), run), t), "near": batch["item"]})
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Links to the node's chosen set (``link``), and the children of sets that aren't settled by it.
-
-        ``near`` is the set that a set is linked with already, or itself.
-        """
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Whether each set of a large node is linked with the node's chosen set, and settled by it."""
         link, settled = bounds(similarity - 0.15)
         for batch in batches:
-            t, node, items, chosen = tokens_of(batch), batch["node"].to_numpy().astype(np.uint64), batch["item"].to_numpy(), batch["chosen"].to_numpy()
-            share = (t == tokens_of(batch, "chosen_tokens")).mean(1)
-            near = (share >= link) & (items != chosen)
-            yield pd.DataFrame({"item": items[near], "node": chosen[near], "near": chosen[near], "link": True})
-            rest, linked = share < settled, np.where(near, chosen, items)
+            share = (tokens_of(batch) == tokens_of(batch, "chosen_tokens")).mean(1)
+            yield batch[["item", "node", "chosen"]].assign(linked=share >= link, settled=share >= settled)
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Children of each set; ``near`` is the set that it is linked with already, or itself."""
+        for batch in batches:
+            t, node = tokens_of(batch), batch["node"].to_numpy().astype(np.uint64)
+            near = np.where(batch["linked"], batch["chosen"], batch["item"])
             for k in range(BRANCHES):
-                place = (mix(node[rest] + np.uint64(k)) % np.uint64(TOKENS)).astype(int)
-                yield pd.DataFrame({"item": items[rest], "node": child(node[rest], place, t[rest]), "near": linked[rest], "link": False})
+                yield pd.DataFrame({"item": batch["item"], "node": child(node, (mix(node + np.uint64(k)) % np.uint64(TOKENS)).astype(int), t), "near": near})
 
     sketches = sets.select("item", "tokens")
     nodes, leaves, links = sets.mapInPandas(start, "item long, node long, near long"), [], []
@@ -168,9 +167,11 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, miss: float = 1e-4,
         if last or large.isEmpty():
             break
         chosen = sketches.select(F.col("item").alias("chosen"), F.col("tokens").alias("chosen_tokens"))
-        parted = cut(large.join(sketches, "item").join(chosen, "chosen").mapInPandas(split, "item long, node long, near long, link boolean"))
-        links.append(parted.where("link").select(F.col("item").alias("a"), F.col("node").alias("b")))
-        nodes = parted.where("not link").groupBy("item", "node").agg(F.min("near").alias("near"))
+        compared = cut(large.join(sketches, "item").join(chosen, "chosen").mapInPandas(compare, "item long, node long, chosen long, linked boolean, settled boolean"))
+        links.append(compared.where("linked").select(F.col("item").alias("a"), F.col("chosen").alias("b")))
+        mixed = compared.where("not linked").select("node").distinct()  # in other nodes all sets are linked
+        parted = compared.where("not settled").join(mixed, "node").join(sketches, "item").mapInPandas(split, "item long, node long, near long")
+        nodes = parted.groupBy("item", "node").agg(F.min("near").alias("near"))
     found = leaves[0]
     for more in leaves[1:]:
         found = found.unionByName(more)
