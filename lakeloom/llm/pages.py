@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.llm.groups import cut
 from lakeloom.llm.tables import with_results
 from lakeloom.session import fresh_dir
 
@@ -214,8 +215,9 @@ def main_text(pages: DataFrame, recurring_pages: int = RECURRING_PAGES) -> DataF
             found.append((xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63), sorted(set(hashes.values())), sorted(undecided)))
         return pd.DataFrame(found, columns=["article", "subtrees", "undecided"])
 
-    seen = with_results(rows.where("host is not null and html is not null"), ["html"], hashed, "article long, subtrees array<long>, undecided array<long>").select("key", "host", "result.*")
-    subtrees = seen.select("key", "host", "article", "undecided", F.explode("subtrees").alias("subtree"))
+    parsed = with_results(rows.where("host is not null and html is not null"), ["html"], hashed, "article long, subtrees array<long>, undecided array<long>")
+    seen = cut(parsed.select("key", "host", "result"))  # numbers only, read twice below
+    subtrees = seen.select("key", "host", "result.article", "result.undecided", F.explode("result.subtrees").alias("subtree"))
     template = (
         subtrees.groupBy("host", "subtree", "article").agg(F.max(F.array_contains("undecided", F.col("subtree"))).alias("needed"))
         .groupBy("host", "subtree").agg(F.count("*").alias("n"), F.max("needed").alias("needed"))
