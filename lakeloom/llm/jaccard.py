@@ -5,8 +5,11 @@ Every document is the set of its five-word runs. Min-hashing embeds each set int
 runs. Starting from one root per run of the method, a node passes each of its sets on to
 the child named by the token at a sampled place, so sets that share tokens stay together
 and others part. Small nodes are compared by brute force. In a larger one every set
-is compared with one of them; those very close to it are linked and done, as in the
-groups of copies that no token parts, and the rest is split again at several more places. The number of runs brings the chance to miss a pair below ``miss``.
+is compared with a central one. Sets linked with it need no links among themselves, as
+in the groups of near copies that no token parts: if few others are left, only these are
+compared with the rest, else the node is split again at two more places. Sets that share
+too little to be linked get fewer with every level. The number of runs brings the chance
+to miss a pair below ``miss``.
 
 Sets that a node found alike form candidate groups. Within them all pairs are compared
 exactly, on the whole texts, and counted without being written out. Equal sets are
@@ -27,7 +30,7 @@ from lakeloom.llm.groups import components, cut, forest, with_pair_tasks
 from lakeloom.llm.words import Words, grams, mix, slices, to_bytes
 
 #: Words in a run, tokens of a set, children of a large node per set, levels of splitting, and the size of a small node.
-SHINGLE, TOKENS, BRANCHES, LEVELS, SMALL = 5, 96, 6, 3, 256
+SHINGLE, TOKENS, BRANCHES, LEVELS, SMALL = 5, 96, 2, 6, 256
 #: Sets in one block of a candidate group.
 BLOCK = 1024
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -61,11 +64,11 @@ def bounds(least: float) -> tuple[float, float]:
     return 1.5 * least - 0.5, 1 - (1 - least) / 2
 
 
-def alike(sketches: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all pairs of rows sharing at least ``least`` of their tokens."""
+def alike(sketches: np.ndarray, least: float, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all pairs of rows sharing at least ``least`` of their tokens, if one is among the ``first`` rows."""
     a, b, open_rows = [], [], np.ones(len(sketches), bool)
     link, settled = bounds(least)
-    for i in range(len(sketches)):
+    for i in range(first):
         if open_rows[i]:
             open_rows[i] = False
             rest = np.flatnonzero(open_rows)
@@ -105,6 +108,19 @@ def exact_links(sets: list[np.ndarray], split: int, threshold: float) -> tuple[n
     return a, b + split
 
 
+def with_few_others(df: DataFrame, bins: int) -> DataFrame:
+    """Deal out nodes so that every unlinked set meets all sets of its node.
+
+    The sets ``linked`` with the node's central one don't have to meet each other: they
+    are cut into blocks, and only the few others go to every block.
+    """
+    parts = F.ceil(F.col("size") / F.lit(4.0 * BLOCK)).cast("int")
+    own = F.pmod(F.xxhash64("item", F.lit(17)), parts).cast("int")
+    dealt = df.withColumn("left", F.explode(F.when(F.col("linked"), F.array(own)).otherwise(F.sequence(F.lit(0), parts - 1))))
+    task = F.when(parts == 1, F.pmod(F.xxhash64("node"), F.lit(bins))).otherwise(F.xxhash64("node", "left"))
+    return dealt.withColumns({"task": task, "right": F.col("left")})
+
+
 def near_documents(docs: DataFrame, similarity: float = 0.8, miss: float = 1e-4, text: str = "text") -> DataFrame:
     """One row per document: doc_id, key, class_id, n_links and kept.
 
@@ -158,41 +174,46 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, miss: float = 1e-4,
     sketches = sets.select("item", "tokens")
     nodes, leaves, links = sets.mapInPandas(start, "item long, node long, near long"), [], []
     for level in range(LEVELS):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("chosen"), F.min("near").alias("one"), F.max("near").alias("other"))
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("near").alias("one"), F.max("near").alias("other"))
         apart = sizes.where("one <> other").drop("one", "other")  # elsewhere all sets are linked with the same one
         nodes = cut(nodes.drop("near").join(apart, "node"))
         last = level == LEVELS - 1
-        leaves.append(nodes if last else nodes.where(F.col("size") <= SMALL))
+        small = nodes if last else nodes.where(F.col("size") <= SMALL)
+        leaves.append(with_pair_tasks(small, F.col("node"), F.col("size"), F.col("item"), 4 * BLOCK, bins).withColumn("linked", F.lit(False)))
         large = nodes.where(F.col("size") > SMALL)
         if last or large.isEmpty():
             break
-        chosen = sketches.select(F.col("item").alias("chosen"), F.col("tokens").alias("chosen_tokens"))
-        compared = cut(large.join(sketches, "item").join(chosen, "chosen").mapInPandas(compare, "item long, node long, chosen long, linked boolean, settled boolean"))
+        often = large.groupBy("item").agg(F.count("*").alias("often"))  # the middle of a group is in most of its nodes
+        central = large.join(often, "item").groupBy("node").agg(F.max(F.struct("often", "item"))["item"].alias("chosen"))
+        chosen = central.join(sketches.withColumnsRenamed({"item": "chosen", "tokens": "chosen_tokens"}), "chosen")
+        compared = cut(large.join(sketches, "item").join(chosen, "node").mapInPandas(compare, "item long, node long, chosen long, linked boolean, settled boolean"))
         links.append(compared.where("linked").select(F.col("item").alias("a"), F.col("chosen").alias("b")))
-        mixed = compared.where("not linked").select("node").distinct()  # in other nodes all sets are linked
-        parted = compared.where("not settled").join(mixed, "node").join(sketches, "item").mapInPandas(split, "item long, node long, near long")
-        nodes = parted.groupBy("item", "node").agg(F.min("near").alias("near"))
-    found = leaves[0]
+        left_over = compared.groupBy("node").agg(F.count_if(~F.col("linked")).alias("others"), F.count_if(~F.col("settled")).alias("size")).where("others > 0")
+        rest = compared.where("not settled").join(left_over, "node")
+        leaves.append(with_few_others(rest.where(F.col("others") <= SMALL), bins))
+        nodes = rest.where(F.col("others") > SMALL).join(sketches, "item").mapInPandas(split, "item long, node long, near long").groupBy("item", "node").agg(F.min("near").alias("near"))
+    columns = ["task", "node", "left", "right", "linked", "item"]
+    found = leaves[0].select(*columns)
     for more in leaves[1:]:
-        found = found.unionByName(more)
+        found = found.unionByName(more.select(*columns))
 
     def connect(task: pd.DataFrame) -> pd.DataFrame:
-        task = task.sort_values(["node", "left", "right", "item"], ignore_index=True)
+        task = task.sort_values(["node", "left", "right", "linked", "item"], ignore_index=True)
         keys, items, t = task[["node", "left", "right"]].to_numpy(), task["item"].to_numpy(), tokens_of(task)
         first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)]))
         size = np.diff(np.concatenate([first, [len(keys)]]))
         pairs = first[size == 2]  # most nodes, all at once
         pairs = pairs[(t[pairs] == t[pairs + 1]).mean(1) >= bounds(similarity - 0.15)[0]]
         a, b = [items[pairs + 1]], [items[pairs]]
-        for lo, n in zip(first[size > 2], size[size > 2]):
-            root = forest(n, *alike(t[lo : lo + n], similarity - 0.15))
+        others = np.add.reduceat(~task["linked"].to_numpy(bool), first, dtype=int)
+        for lo, n, k in zip(first[size > 2], size[size > 2], others[size > 2]):
+            root = forest(n, *alike(t[lo : lo + n], similarity - 0.15, k))
             joined = np.flatnonzero(root != np.arange(n))
             a.append(items[lo + joined])
             b.append(items[lo + root[joined]])
         return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
 
-    dealt = with_pair_tasks(found.join(sketches, "item"), F.col("node"), F.col("size"), F.col("item"), 4 * BLOCK, bins)
-    edges = dealt.select("task", "node", "left", "right", "item", "tokens").groupBy("task").applyInPandas(connect, "a long, b long")
+    edges = found.join(sketches, "item").groupBy("task").applyInPandas(connect, "a long, b long")
     for more in links:
         edges = edges.unionByName(more)
     candidates = components(edges)
