@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.jobs.layers import churn_features, laptop_features
-from lakeloom.models import fitting, search
+from lakeloom.models import encoding, fitting, search
 from lakeloom.models.store import ModelRegistry, RunLog, load_model, save_model
 from lakeloom.operators import metrics
 from lakeloom.operators.split import is_test, mark_split
@@ -56,6 +56,19 @@ def churn_split(spark: SparkSession, tables_dir: str) -> Split:
     return Split(rows.persist(StorageLevel.MEMORY_AND_DISK))
 
 
+def laptop_one_hot_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every laptop category feature as 0/1 flags, one row per listing and level seen in training rows."""
+    rows = mark_split(laptop_features(spark, tables_dir), laptop.KEY)
+    return encoding.one_hot_long(rows, rows.where(~F.col("is_test")), [laptop.KEY, "is_test"], list(laptop.CATEGORICAL_FEATURES))
+
+
+def churn_standard_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every numeric churn feature centred and scaled by its mean and deviation over training rows."""
+    rows = mark_split(churn_features(spark, tables_dir), churn.KEY)
+    stats = encoding.learn_scaling(rows.where(~F.col("is_test")), list(churn.NUMERIC_FEATURES))
+    return encoding.scale_long(rows, [churn.KEY, "is_test"], stats)
+
+
 def _laptop_run_spec(run: str) -> tuple[list[str], list[str]]:
     if run == "numeric":
         return list(laptop.NUMERIC_FEATURES), []
@@ -91,7 +104,8 @@ def fit_churn_run(split: Split, run: str) -> tuple[fitting.FittedModel, DataFram
     elif run == "all_features":
         model = fitting.fit_logistic(train, churn.LABEL, numeric, categorical, run)
     elif run == "scaled":
-        model = fitting.fit_logistic(train, churn.LABEL, numeric, categorical, run, scaled=True)
+        model = fitting.fit_logistic(train, churn.LABEL, numeric, categorical, run, scaled=True,
+                                     scaling_rows=split.rows.where(~F.col("is_test")))
     else:
         model = fitting.fit_ridge_classifier(train, churn.LABEL, numeric, categorical, run, alpha=RIDGE_ALPHA)
     return model, train, test
@@ -453,10 +467,15 @@ def _training_run(spark: SparkSession, tables_dir: str, track: str) -> DataFrame
         log = RunLog(spark, home, f"{track}_experiment")
         reg = ModelRegistry(spark, home)
         results = []
+        if track == "laptop":  # all runs are ranked on the rows that every one of them can score
+            complete = split.usable([*laptop.NUMERIC_FEATURES, *laptop.CATEGORICAL_FEATURES], F.col(laptop.LABEL) > 0)
+        else:
+            complete = _churn_inputs(split)
+        holdout = complete.where(F.col("is_test"))
         for run in run_names:
             started = dt.datetime.now(dt.timezone.utc)
-            model, train, test = fit_laptop_run(split, run) if track == "laptop" else fit_churn_run(split, run)
-            scored = model.transform(test)
+            model, train, _ = fit_laptop_run(split, run) if track == "laptop" else fit_churn_run(split, run)
+            scored = model.transform(holdout)
             if track == "laptop":
                 value = metrics.regression_metrics(scored, laptop.LABEL, "prediction").collect()[0].rmse
             else:

@@ -71,6 +71,22 @@ def one_hot_stage(levels: dict[str, list[str]], drop_first: bool = False) -> SQL
     return SQLTransformer(statement=f"SELECT {select} FROM __THIS__")
 
 
+def one_hot_long(df: DataFrame, train: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """One row per row of ``df`` and level seen in ``train``: key, feature, level and its 0/1 ``flag``.
+
+    NULL and unseen values have flag 0 at every level. The levels of a feature travel as
+    one array, as wide as the columns they stand for, and never reach the driver.
+    """
+
+    def long(rows: DataFrame) -> DataFrame:
+        texts = [F.col(quote_ident(c)).cast("string").alias(c) for c in columns]
+        return rows.select(*key, *texts).unpivot(key, columns, "feature", "value")
+
+    levels = long(train).groupBy("feature").agg(F.sort_array(F.collect_set("value")).alias("levels"))
+    paired = long(df).join(levels, "feature").select(*key, "feature", "value", F.explode("levels").alias("level"))
+    return paired.select(*key, "feature", "level", F.col("value").eqNullSafe(F.col("level")).cast("int").alias("flag"))
+
+
 def learn_scaling(train: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
     """Training mean and population deviation per column (deviation 0 or undefined becomes 1)."""
     aggs = []

@@ -143,17 +143,17 @@ def fit_regression(train: DataFrame, label: str, numeric: list[str], categorical
 
 
 def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical: list[str], name: str,
-                 scaled: bool = False, c: float = 1.0) -> FittedModel:
+                 scaled: bool = False, c: float = 1.0, scaling_rows: DataFrame | None = None) -> FittedModel:
     """Binary logistic regression minimising ``c * sum logloss + 1/2 |w|^2``, intercept unpenalised.
 
-    With ``scaled`` the numeric features are standardised with training statistics
-    inside the model. Outputs ``probability`` (of class 1) and ``prediction`` (0/1).
+    With ``scaled`` the numeric features are standardised inside the model, with the
+    statistics of ``scaling_rows`` (by default the rows it is fitted on). Outputs ``probability`` (of class 1) and ``prediction`` (0/1).
     """
     levels = learn_levels(train, categorical)
     names = list(numeric) + one_hot_names(levels, False)
     stages: list[Transformer] = []
     if scaled and numeric:
-        stages.append(scaling_stage(learn_scaling(train, numeric)))
+        stages.append(scaling_stage(learn_scaling(train if scaling_rows is None else scaling_rows, numeric)))
     encoder = one_hot_stage(levels, False) if categorical else None
     if encoder is not None:
         stages.append(encoder)

@@ -186,8 +186,8 @@ def approx_profile(df: DataFrame, rsd: float = 0.02, accuracy: int = 10_000) ->
             F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"),
         ]
     wide = df.agg(*aggs)
-    parts = [
-        wide.select(
+    per_column = [
+        F.struct(
             F.lit(c).alias("column"),
             F.col("__rows").alias("num_rows"),
             F.col(f"n{i}").cast("bigint").alias("num_nulls"),
@@ -198,10 +198,7 @@ def approx_profile(df: DataFrame, rsd: float = 0.02, accuracy: int = 10_000) ->
         )
         for i, c in enumerate(cols)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return wide.select(F.inline(F.array(*per_column)))
 
 
 def approx_group_quantiles(df: DataFrame, group: str, value: str, quantiles: list[float],
