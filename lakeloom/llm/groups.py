@@ -24,7 +24,6 @@ def components(edges: DataFrame) -> DataFrame:
     are left. A very common item is aggregated before it is shuffled.
     """
     links = cut(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
@@ -35,11 +34,11 @@ def components(edges: DataFrame) -> DataFrame:
             smaller.select(F.col("b").alias("a"), F.col("m").alias("b"))
             .unionByName(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct()
         )
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        ends = links.select(F.col("a").alias("item"), F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("item"), F.lit(0).alias("up")))
+        chained = ends.groupBy("item").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > 1 or ups = 1 and least = 0")
+        if not chained.count():  # every item has one link up, or only links down: stars
             return links.select(F.col("a").alias("item"), F.col("b").alias("component")).unionByName(
                 links.select(F.col("b").alias("item"), F.col("b").alias("component")).distinct())
-        before = now
 
 
 def with_pair_tasks(df: DataFrame, group: Column, size: Column, item: Column, block: int, bins: int) -> DataFrame:

@@ -30,7 +30,7 @@ from lakeloom.llm.groups import components, cut, forest, with_pair_tasks
 from lakeloom.llm.words import Words, grams, mix, slices, to_bytes
 
 #: Words in a run, tokens of a set, children of a large node per set, levels of splitting, and the size of a small node.
-SHINGLE, TOKENS, BRANCHES, LEVELS, SMALL = 5, 96, 2, 6, 256
+SHINGLE, TOKENS, BRANCHES, LEVELS, SMALL = 5, 96, 2, 6, 1024
 #: Sets in one block of a candidate group.
 BLOCK = 1024
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -132,27 +132,29 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, miss: float = 1e-4,
     """
     keyed = docs.select("doc_id", F.col(text).alias("text"), F.xxhash64("doc_id", text).alias("key"))
 
+    runs = math.ceil(math.log(miss) / math.log(1 - similarity)) + 4
+
     def embed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for s in shingles([to_bytes(t) for t in batch["text"]]):
-                rows.append((int(np.bitwise_xor.reduce(mix(s + np.uint64(len(s)))).astype(np.int64)), tokens(s).tobytes()) if len(s) else (None, None))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "item": pd.array([r[0] for r in rows], "Int64"), "tokens": [r[1] for r in rows]})
+                t = tokens(s) if len(s) else None
+                rows.append((None, None, None) if t is None else (int(np.bitwise_xor.reduce(mix(s + np.uint64(len(s)))).astype(np.int64)), t[:runs].tobytes(), t.astype(np.uint16).tobytes()))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "item": pd.array([r[0] for r in rows], "Int64"), "roots": [r[1] for r in rows], "tokens": [r[2] for r in rows]})
 
-    embedded = cut(keyed.mapInPandas(embed, "doc_id long, key long, item long, tokens binary"))
-    sets = cut(embedded.where("item is not null").groupBy("item").agg(F.count("*").alias("copies"), F.min("key").alias("key"), F.first("tokens").alias("tokens")))
+    embedded = cut(keyed.mapInPandas(embed, "doc_id long, key long, item long, roots binary, tokens binary"))
+    sets = cut(embedded.where("item is not null").groupBy("item").agg(F.count("*").alias("copies"), F.min("key").alias("key"), F.first("roots").alias("roots"), F.first("tokens").alias("tokens")))
     bins = sets.count() // 2048 + 1
-    runs = math.ceil(math.log(miss) / math.log(1 - similarity)) + 4
-
     def tokens_of(batch: pd.DataFrame, column: str = "tokens") -> np.ndarray:
-        return np.frombuffer(b"".join(batch[column]), np.uint32).reshape(-1, TOKENS)
+        """16 bits of each token, enough to compare sets and to split a node; only roots need all bits."""
+        return np.frombuffer(b"".join(batch[column]), np.uint16).reshape(-1, TOKENS)
 
     def child(node: np.ndarray, place: np.ndarray, t: np.ndarray) -> np.ndarray:
         return mix(node * np.uint64(0x9E3779B97F4A7C15) + (place.astype(np.uint64) << np.uint64(32)) + t[np.arange(len(t)), place]).astype(np.int64)
 
     def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            t = tokens_of(batch)
+            t = np.frombuffer(b"".join(batch["roots"]), np.uint32).reshape(-1, runs)
             for run in range(runs):
                 yield pd.DataFrame({"item": batch["item"], "node": child(np.zeros(len(t), np.uint64), np.full(len(t), run), t), "near": batch["item"]})
 
