@@ -98,9 +98,7 @@ class Lakehouse:
 
     def _register(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
         ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        name = self.name(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({ddl}) USING parquet LOCATION '{path}'")
 
     def _write_new(self, df: DataFrame, layer: str, table: str) -> None:
         path = self._data_path(layer, table)
@@ -116,25 +114,37 @@ class Lakehouse:
 
     def overwrite(self, df: DataFrame, layer: str, table: str, merge_schema: bool = False) -> DataFrame:
         """Replace the table's rows with ``df`` (creating it if needed)."""
-        if self.exists(layer, table):
-            stored = self.read(layer, table).schema
-            target = merged_schema(stored, df.schema, merge_schema, self.display_name(layer, table))
-            df = conform(df, target)
-        self._write_new(df, layer, table)
+        if not self.exists(layer, table):
+            self._write_new(df, layer, table)
+            return self.read(layer, table)
+        stored = self.read(layer, table).schema
+        target = merged_schema(stored, df.schema, merge_schema, self.display_name(layer, table))
+        path = self._data_path(layer, table)
+        conform(df, target).write.mode("errorifexists").parquet(path)
+        self._add_columns(layer, table, stored, target)
+        self._repoint(layer, table, path)
         return self.read(layer, table)
 
+    def _add_columns(self, layer: str, table: str, stored: T.StructType, target: T.StructType) -> None:
+        """Give the table the columns that ``target`` has after the stored ones; its rows read NULL there."""
+        extra = target.fields[len(stored.fields):]
+        if extra:
+            cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in extra)
+            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} ADD COLUMNS ({cols})")
+
+    def _repoint(self, layer: str, table: str, path: str) -> None:
+        """Let an existing table read the files in ``path``, in one step."""
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.schema(layer)}.{table}")
+
     def append(self, df: DataFrame, layer: str, table: str, merge_schema: bool = False) -> DataFrame:
         """Add ``df``'s rows to the table, keeping duplicates; ``df`` may read the table itself."""
         if not self.exists(layer, table):
             return self.create(df, layer, table)
         stored = self.read(layer, table).schema
         target = merged_schema(stored, df.schema, merge_schema, self.display_name(layer, table))
-        name = self.name(layer, table)
-        if len(target.fields) > len(stored.fields):
-            extra = target.fields[len(stored.fields):]
-            cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in extra)
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
-        conform(df, target).write.insertInto(name, overwrite=False)
+        self._add_columns(layer, table, stored, target)
+        conform(df, target).write.insertInto(self.name(layer, table), overwrite=False)
         self.spark.catalog.refreshTable(f"{self.schema(layer)}.{table}")
         return self.read(layer, table)
 

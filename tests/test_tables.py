@@ -127,3 +127,27 @@ def test_parameterised_sql_over_a_stored_table(spark, lake):
     lake.overwrite(rows(spark, 6), "silver", "t")
     out = lake.sql("SELECT count(*) AS n FROM IDENTIFIER(:t) WHERE id >= :low", tables={"t": ("silver", "t")}, low=2)
     assert out.collect()[0].n == 4
+
+
+def test_a_swap_that_breaks_off_leaves_the_old_rows(spark, lake, monkeypatch):
+    """The new rows are written and the new column is there, but the table doesn't point to them yet."""
+    lake.overwrite(rows(spark, 5), "silver", "t")
+    with monkeypatch.context() as broken:
+        broken.setattr(Lakehouse, "_repoint", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            lake.overwrite(rows(spark, 2).withColumn("x", F.lit(1)), "silver", "t", merge_schema=True)
+    assert lake.read("silver", "t").count() == 5
+    out = lake.overwrite(rows(spark, 2).withColumn("x", F.lit(1)), "silver", "t", merge_schema=True)
+    assert [r.x for r in out.collect()] == [1, 1]
+
+
+def test_merging_the_same_rows_again_changes_nothing(spark):
+    from lakeloom.operators.changes import merge_latest
+
+    order = [("at", F.col("at"))]
+    first = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 5, "c")], "id int, at int, v string")
+    more = spark.createDataFrame([(1, 1, "old"), (2, 6, "new"), (3, 1, "x")], "id int, at int, v string")
+    once = merge_latest(merge_latest(None, first, "id", order), more, "id", order)
+    again = merge_latest(once, more, "id", order)
+    assert sorted(tuple(r) for r in once.select("id", "v").collect()) == [(1, "b"), (2, "new"), (3, "x")]
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect()))
