@@ -97,8 +97,8 @@ def _churn_order():
 def laptop_listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge silver laptop rows into a table keyed by laptop_ID, latest arrival winning.
 
-    The rows are merged in two batches (later landing days first), and the result
-    is merged again, to store the same table any batch order gives.
+    The rows are merged in two batches, later landing days first; any batch order
+    gives the same table.
     """
     rows = _silver_laptops(spark, tables_dir)
     day = day_after("source_file", LAPTOP.day_marker)
@@ -108,8 +108,7 @@ def laptop_listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     late = rows.where(day > F.lit(median_day)) if median_day else rows.limit(0)
     early = rows.where(~(day > F.lit(median_day))) if median_day else rows
     table = lake.overwrite(changes.merge_latest(None, late, "laptop_ID", _laptop_order()), "silver", "laptop_listings")
-    table = lake.overwrite(changes.merge_latest(table, early, "laptop_ID", _laptop_order()), "silver", "laptop_listings")
-    return lake.overwrite(changes.merge_latest(table, rows, "laptop_ID", _laptop_order()), "silver", "laptop_listings")
+    return lake.overwrite(changes.merge_latest(table, early, "laptop_ID", _laptop_order()), "silver", "laptop_listings")
 
 
 def churn_customer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +116,7 @@ def churn_customer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = churn.silver(churn_bronze(spark, tables_dir))
     lake = Lakehouse.fresh(spark, "churn_upsert")
     lake.create_layers()
-    table = lake.overwrite(changes.merge_latest(None, rows, "CustomerId", _churn_order()), "silver", "customers")
-    return lake.overwrite(changes.merge_latest(table, rows, "CustomerId", _churn_order()), "silver", "customers")
+    return lake.overwrite(changes.merge_latest(None, rows, "CustomerId", _churn_order()), "silver", "customers")
 
 
 CHURN_TRACKED = ["Surname", "CreditScore", "Geography", "Gender_obj", "Age", "Tenure", "Balance", "NumOfProducts",
