@@ -6,6 +6,8 @@
 * A caller's own Python model (any batch ``predict`` over NumPy arrays) is wrapped
   with ``predict_batch_udf``: Arrow batches go to Python workers, the model is
   built once per worker, and predictions come back as a column.
+* The best model of a search, of whatever family, is a column in the same way: its
+  weights or tree nodes are read from its stored form and evaluated with NumPy.
 """
 
 from __future__ import annotations
@@ -14,20 +16,24 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeloom.models.encoding import quote_ident
+from lakeloom.models.encoding import one_hot_columns, quote_ident
 from lakeloom.models.fitting import FittedModel, coefficients
+from lakeloom.models.search import SearchResult
+from lakeloom.session import fresh_dir
 
 
 def linear_prediction(fitted: FittedModel) -> Column:
     """The prediction of a fitted linear model as a native column expression.
 
     NULL numeric inputs give NULL; NULL or unseen levels add nothing. Log-label
-    models apply ``exp``.
+    models apply ``exp``. Classifiers and scaled models are refused.
     """
+    if fitted.kind != "regression":
+        raise ValueError(f"{fitted.name} is a classifier: its linear score is no prediction")
     terms = dict(coefficients(fitted))
     levels = {name: (feature, value) for feature, value, name in fitted.one_hot}
     expr = F.lit(terms.pop("intercept"))
@@ -50,6 +56,73 @@ def python_model_column(make_predict: Callable[[], Callable[[np.ndarray], np.nda
     ``make_predict`` is called once per Python worker and returns a function from a
     (rows, len(columns)) float array to a 1-D array of predictions.
     """
+    return _batched(make_predict, [F.col(quote_ident(c)).cast("double") for c in columns], batch_size)
+
+
+def _batched(make_predict: Callable[[], Callable[[np.ndarray], np.ndarray]], inputs: list[Column],
+             batch_size: int = 4096) -> Column:
     udf = predict_batch_udf(make_predict, return_type=T.DoubleType(), batch_size=batch_size,
-                            input_tensor_shapes=[[len(columns)]])
-    return udf(F.array(*[F.col(quote_ident(c)).cast("double") for c in columns]))
+                            input_tensor_shapes=[[len(inputs)]])
+    return udf(F.array(*inputs))
+
+
+def searched_prediction(spark: SparkSession, found: SearchResult) -> Column:
+    """The best searched model as a column: the predicted number, or a classifier's probability of class 1.
+
+    NULL numeric features give NULL; NULL or unseen levels count as no level.
+    """
+    numbers = [F.col(quote_ident(c)).cast("double") for c in found.numeric]
+    flags = [F.coalesce((F.col(quote_ident(f)) == F.lit(v)).cast("double"), F.lit(0.0))
+             for f, v, _ in one_hot_columns(found.levels)]
+    predict = stage_function(spark, found.best.stages[-2])  # the last stage only clears incomplete rows
+    value = _batched(lambda: predict, [F.coalesce(x, F.lit(float("nan"))) for x in numbers] + flags)
+    complete = F.lit(True)
+    for x in numbers:
+        complete = complete & x.isNotNull()
+    return F.when(complete, value)
+
+
+def stage_function(spark: SparkSession, stage) -> Callable[[np.ndarray], np.ndarray]:
+    """A fitted linear or tree model as a function of a (rows, features) array."""
+    classifier = stage.hasParam("probabilityCol")
+    if hasattr(stage, "coefficients"):
+        weights, intercept = stage.coefficients.toArray(), float(stage.intercept)
+
+        def linear(x: np.ndarray) -> np.ndarray:
+            z = x @ weights + intercept
+            return 1 / (1 + np.exp(-z)) if classifier else z
+
+        return linear
+    boosted = type(stage).__name__.startswith("GBT")
+    shares = classifier and not boosted  # leaves hold class counts
+    trees = _stored_trees(spark, stage, shares)
+    weights = list(getattr(stage, "treeWeights", [1.0]))
+
+    def forest(x: np.ndarray) -> np.ndarray:
+        total, rows = np.zeros(len(x)), np.arange(len(x))
+        for weight, (feature, threshold, left, right, value) in zip(weights, trees):
+            at = np.zeros(len(x), int)
+            while (inner := left[at] >= 0).any():
+                down = np.where(x[rows, feature[at]] <= threshold[at], left[at], right[at])
+                at = np.where(inner, down, at)
+            total += weight * value[at]
+        if not boosted:
+            return total / sum(weights)
+        return 1 / (1 + np.exp(-2 * total)) if classifier else total
+
+    return forest
+
+
+def _stored_trees(spark: SparkSession, stage, shares: bool) -> list[tuple[np.ndarray, ...]]:
+    """Feature, threshold, children and value of the nodes of each tree; the model's settings bound their number."""
+    path = fresh_dir(spark, "tree-nodes")
+    stage.write().overwrite().save(path)
+    stored = spark.read.parquet(f"{path}/data")
+    if "nodeData" not in stored.columns:
+        stored = stored.select(F.lit(0).alias("treeID"), F.struct("*").alias("nodeData"))
+    trees: dict[int, list] = {}
+    for tree, node in stored.orderBy("treeID", "nodeData.id").collect():
+        value = node.impurityStats[1] / sum(node.impurityStats) if shares else node.prediction
+        threshold = node.split.leftCategoriesOrThreshold[0] if node.leftChild >= 0 else 0.0
+        trees.setdefault(tree, []).append((max(node.split.featureIndex, 0), threshold, node.leftChild, node.rightChild, value))
+    return [tuple(np.array(c) for c in zip(*trees[t])) for t in sorted(trees)]

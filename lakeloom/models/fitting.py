@@ -74,14 +74,13 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.drop(*[c for c in ("__probability", "__raw", "__class", FEATURES) if c in out.columns])
 
 
-def without_summary(model):
+def without_summary(model, spark: SparkSession):
     """A copy of a fitted model without its training summary.
 
     The summary holds the training session; keeping it inside a model that is
     shipped to tasks would tie scoring to that session object. A model read back
     from storage carries no summary.
     """
-    spark = SparkSession.getActiveSession()
     path = fresh_dir(spark, "fitted-stage")
     model.write().overwrite().save(path)
     return type(model).load(path)
@@ -129,7 +128,7 @@ def fit_regression(train: DataFrame, label: str, numeric: list[str], categorical
     lr = LinearRegression(featuresCol=FEATURES, labelCol=target, predictionCol="prediction", solver="normal",
                           regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True)
     prepared = Pipeline(stages=stages).fit(fit_rows)
-    fitted = without_summary(lr.fit(prepared.transform(fit_rows)))
+    fitted = without_summary(lr.fit(prepared.transform(fit_rows)), train.sparkSession)
     tail: list[Transformer] = []
     if log_label:
         tail.append(SQLTransformer(statement="SELECT * EXCEPT (prediction), exp(prediction) AS prediction FROM __THIS__"))
@@ -164,7 +163,7 @@ def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical:
                             tol=1e-9, probabilityCol="__probability", rawPredictionCol="__raw",
                             predictionCol="__class", family="binomial")
     prepared = Pipeline(stages=stages).fit(train)
-    fitted = without_summary(lr.fit(prepared.transform(train.withColumn(label, F.col(label).cast("double")))))
+    fitted = without_summary(lr.fit(prepared.transform(train.withColumn(label, F.col(label).cast("double")))), train.sparkSession)
     model = PipelineModel(stages=list(prepared.stages) + [fitted, _null_prediction_stage(numeric, ["__probability"])])
     params = {"C": repr(c), "regParam": repr(1.0 / (c * n) if n else 0.0), "scaled": str(scaled),
               "features": ",".join(names)}

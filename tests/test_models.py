@@ -127,3 +127,39 @@ def test_python_model_as_batched_column(spark):
     df = spark.createDataFrame([(1.0, 2.0), (3.0, 0.5)], "a double, b double")
     got = [r.p for r in df.select(python_model_column(make_predict, ["a", "b"]).alias("p")).collect()]
     assert got == [0.0, 5.5]
+
+
+def test_every_searched_family_as_a_function_equals_transform(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    from lakeloom.models import search
+    from lakeloom.models.columns import stage_function
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 3)).round(2)
+    y = (x[:, 0] * x[:, 1] + x[:, 2] > 0).astype(float)
+    rows = spark.createDataFrame([(*map(float, a), float(b)) for a, b in zip(x, y)], "a double, b double, c double, y double")
+    vectors = VectorAssembler(inputCols=["a", "b", "c"], outputCol=fitting.FEATURES).transform(rows).persist()
+    for trials in (search.regression_trials("y"), search.classification_trials("y")):
+        for _, _, estimator in {family: (family, s, e) for family, s, e in reversed(trials)}.values():
+            fitted = fitting.without_summary(estimator.fit(vectors), spark)
+            scored = fitting.score(fitted, vectors).toPandas()
+            column = "probability" if fitted.hasParam("probabilityCol") else "prediction"
+            got = stage_function(spark, fitted)(scored[["a", "b", "c"]].to_numpy())
+            assert np.allclose(got, scored[column], atol=1e-9), type(fitted)
+    vectors.unpersist()
+
+
+def test_search_result_as_a_column_equals_transform(spark, laptop_split):
+    from lakeloom.models import search
+    from lakeloom.models.columns import searched_prediction
+
+    numeric, categorical = list(laptop.NUMERIC_FEATURES), list(laptop.CATEGORICAL_FEATURES)
+    usable = laptop_split.usable([*numeric, *categorical, laptop.LABEL]).where(~F.col("is_test"))
+    found = search.search(usable, laptop.KEY, laptop.LABEL, numeric, categorical, "regression", "rmse", max_trials=5)
+    trials = found.trials.collect()
+    assert [t.trial for t in trials] == [1, 2, 3, 4, 5]
+    assert min(trials, key=lambda t: t.rmse).rmse == next(t.rmse for t in trials if t.is_best)
+    both = fitting.score(found.best, laptop_split.rows.withColumn("column", searched_prediction(spark, found))).select("prediction", "column").collect()
+    assert any(a is None for a, _ in both)
+    assert all((a is None and b is None) or a == pytest.approx(b, rel=1e-9) for a, b in both)
