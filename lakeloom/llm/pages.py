@@ -37,8 +37,8 @@ _TAG = re.compile(
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:\s+(?:[^\s>\"'=]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))?|[\"'=]))*+)\s*>|<[!?/][^>]*>",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"(class|id|role|itemprop|hidden|aria-hidden|style)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?", re.I)
-_NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
+_ATTRIBUTE = re.compile(r"([^\s\"'>=/]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+_NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[^\W\d_]+")
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 _PROSE = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table caption thead tbody tfoot tr td th figure figcaption br hr article main".split())
@@ -51,23 +51,51 @@ _NOT_TEXT_NAMES = frozenset(
     "newsletter subscribe subscription popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager footer "
     "comment comments disqus respond reply replies share sharing social related recommended recommendations widget login signup search toolbar masthead".split()
 )
+#: Words that only say where or how a box stands: "related-posts" is a box, "related-work" is a subject.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar bottom box block btn button buttons container entry form global group head header icons inner item items link links list main more "
+    "news outer page panel post posts primary row secondary section site slot stories story thread title top unit widgets wrap wrapper x".split()
+)
+#: Class names that inside an article are as likely to mark a part of its text.
+_SUBJECTS = frozenset("banner notice notices overlay promotion reply replies respond search social subscription".split())
+_COMMENTS = frozenset("comment comments reply replies".split())
+_COMMENT_PARTS = _COMMENTS | frozenset("body content depth div item reader single thread user".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Element:
-    __slots__ = ("children", "drop", "holds_article", "name", "part")
+    __slots__ = ("children", "drop", "holds_article", "inside", "name", "part")
 
-    def __init__(self, name: str, drop: bool = False, part: bool = False):
-        self.name, self.drop, self.part, self.holds_article = name, drop, part, False
+    def __init__(self, name: str, drop: bool = False, part: bool = False, inside: bool = False):
+        self.name, self.drop, self.part, self.inside, self.holds_article = name, drop, part, inside or part, False
         self.children: list[Element | str] = []
 
 
-def _marked(name: str, rest: str) -> tuple[bool, bool]:
-    """Whether the attributes name something else than the article, and whether they name the article."""
-    drop = part = False
+def _names_box(words: list[str], is_id: bool, inside: bool) -> bool:
+    """Whether a whole class name or id, given as its words, is that of a box beside the text.
+
+    Inside an article an id of one word is more often the anchor of a section.
+    """
+    if not all(w in _NOT_TEXT_NAMES or w in _LAYOUT_WORDS for w in words) or _NOT_TEXT_NAMES.isdisjoint(words):
+        return False
+    return not inside or len(words) > 1 or not (is_id or words[0] in _SUBJECTS)
+
+
+def _marked(name: str, rest: str, inside: bool) -> tuple[bool, bool]:
+    """Whether the attributes name something else than the article, and whether the element is the article.
+
+    Class names and ids never delete headings, words inside an article's sentences, or
+    articles other than reader comments.
+    """
+    drop = box = comment = False
+    part = name in ("article", "main")
     for m in _ATTRIBUTE.finditer(rest):
         key, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if key in ("class", "id"):
-            drop |= any(w.lower() in _NOT_TEXT_NAMES for w in _NAME_PARTS.findall(value))
+            for own in value.split():
+                words = [w.lower() for w in _NAME_PARTS.findall(own)]
+                box |= _names_box(words, key == "id", inside)
+                comment |= _COMMENT_PARTS.issuperset(words) and not _COMMENTS.isdisjoint(words)
         elif key == "role":
             drop |= value.lower() in _NOT_TEXT_ROLES
             part |= value.lower() in ("main", "article")
@@ -75,9 +103,13 @@ def _marked(name: str, rest: str) -> tuple[bool, bool]:
             part |= value.lower() == "articlebody"
         elif key == "style":
             drop |= "display:none" in value.replace(" ", "").lower()
-        else:
+        elif key in ("hidden", "aria-hidden"):
             drop |= key == "hidden" or value.lower() == "true"
-    return drop, part
+    if part:
+        drop |= comment and name != "main"
+    elif name not in _HEADINGS and not (inside and name in _INLINE):
+        drop |= box
+    return drop, part and not drop
 
 
 def parse(page: str) -> Element:
@@ -109,10 +141,11 @@ def parse(page: str) -> Element:
                     break
                 if stack[k].name in _HOLDS_ITEMS:
                     break
-        drop, part = _marked(name, m["rest"]) if m["rest"] else (False, False)
+        inside = stack[-1].inside
+        drop, part = _marked(name, m["rest"], inside) if m["rest"] else (False, name in ("article", "main"))
         if name == "header":
             drop |= not any(e.name in ("article", "main") for e in stack)
-        element = Element(name, drop or name in _NOT_TEXT, part or (name in ("article", "main") and not drop))
+        element = Element(name, drop or name in _NOT_TEXT, part, inside)
         stack[-1].children.append(element)
         if element.part:
             for e in stack:

@@ -88,6 +88,16 @@ def test_page_text_without_template(spark):
     assert all(r.n_chars == len(r.text) for r in texts.values()) and len(texts) == len(rows)
 
 
+def test_names_that_only_contain_a_box_word_keep_their_text():
+    """Subjects and anchors stay, boxes with a whole name of their own go."""
+    page = """<article class="post category-social"><h1 class="banner">Title</h1><section id="related-work"><h2 id="search-methods">Methods</h2><p title="hidden">Found</p></section>
+    <section id="comments">On comments</section><pre>x <span class="comment"># code</span></pre><div class="related-posts">More</div><div class="ad">Buy</div><div id="comment-list">Hi</div></article>
+    <article class="comment-body" id="div-comment-7">first!</article>"""
+    assert pages.extract(page) == "Title Methods Found On comments x # code"
+    assert pages.extract('<div class="social-science">Study</div><h2 id="search">Search</h2><div class="cookieNotice">We use cookies</div><ul id="main-menu"><li>Home</ul>') == "Study Search"
+    assert pages.extract('<main class="with-sidebar search">All</main>') == "All"
+
+
 def test_language_profiles(spark, odd_docs):
     words = {"en": "the and of this with that from have", "de": "der und die nicht mit ein auf für", "fr": "les des est pour dans une avec pas"}
     rng = random.Random(2)
