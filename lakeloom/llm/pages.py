@@ -1,10 +1,11 @@
 """Main text of web pages by site template removal.
 
-Sites repeat their menus, notices and boxes on page after page. Every element subtree
-outside running prose is hashed, Spark counts on how many different pages of a host
-each hash occurs, and subtrees that recur on many of them are deleted. Copies of one
-article count once, and paragraphs, headings, lists and tables inside an article are
-never deleted, so an article that a site prints many times keeps its text.
+Sites repeat their menus, notices and boxes on page after page. Every block outside
+running prose is hashed, Spark counts on how many different pages of a host each hash
+occurs, and blocks that recur on many of them, and on a fair share of the host's pages,
+are deleted. Copies of one article count once. Paragraphs, headings, lists, tables and
+words within a sentence only go together with a block around them, whether or not the
+page marks its article, so a sentence that a site prints many times stays in its texts.
 
 Elements that their markup names as something else than the article (menus, page
 headers and footers, sidebars, notices, adverts, forms, scripts, reader comments) go
@@ -27,8 +28,9 @@ from lakeloom.llm.groups import cut
 from lakeloom.llm.tables import with_results
 from lakeloom.session import fresh_dir
 
-#: A subtree on this many different pages of a host belongs to the site's template.
+#: A block on this many different pages of a host, and on this share of them, belongs to the site's template.
 RECURRING_PAGES = 10
+RECURRING_SHARE = 0.1
 #: Elements nested deeper than this become neighbours, as in browsers; their text stays.
 DEEPEST = 400
 
@@ -42,6 +44,7 @@ _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[^\W\d_]+")
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 _PROSE = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table caption thead tbody tfoot tr td th figure figcaption br hr article main".split())
+_LISTS = frozenset("ul ol dl table".split())
 _CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDS_ITEMS = frozenset("ul ol dl table div section article main aside nav body td th blockquote form header footer".split())
 _NOT_TEXT = frozenset("head title nav footer aside form button menu dialog object audio video canvas map".split())
@@ -64,10 +67,11 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Element:
-    __slots__ = ("children", "drop", "holds_article", "inside", "name", "part")
+    __slots__ = ("children", "drop", "holds_article", "inside", "label", "name", "part")
 
-    def __init__(self, name: str, drop: bool = False, part: bool = False, inside: bool = False):
+    def __init__(self, name: str, drop: bool = False, part: bool = False, inside: bool = False, label: str = ""):
         self.name, self.drop, self.part, self.inside, self.holds_article = name, drop, part, inside or part, False
+        self.label = label  # its class, or else its id
         self.children: list[Element | str] = []
 
 
@@ -81,17 +85,19 @@ def _names_box(words: list[str], is_id: bool, inside: bool) -> bool:
     return not inside or len(words) > 1 or not (is_id or words[0] in _SUBJECTS)
 
 
-def _marked(name: str, rest: str, inside: bool) -> tuple[bool, bool]:
-    """Whether the attributes name something else than the article, and whether the element is the article.
+def _marked(name: str, rest: str, inside: bool) -> tuple[bool, bool, str]:
+    """Whether the attributes name something else than the article, whether the element is the article, and its class or else its id.
 
     Class names and ids never delete headings, words inside an article's sentences, or
     articles other than reader comments.
     """
     drop = box = comment = False
+    label = ""
     part = name in ("article", "main")
     for m in _ATTRIBUTE.finditer(rest):
         key, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if key in ("class", "id"):
+            label = value if key == "class" else label or value
             for own in value.split():
                 words = [w.lower() for w in _NAME_PARTS.findall(own)]
                 box |= _names_box(words, key == "id", inside)
@@ -109,7 +115,7 @@ def _marked(name: str, rest: str, inside: bool) -> tuple[bool, bool]:
         drop |= comment and name != "main"
     elif name not in _HEADINGS and not (inside and name in _INLINE):
         drop |= box
-    return drop, part and not drop
+    return drop, part and not drop, label
 
 
 def parse(page: str) -> Element:
@@ -142,10 +148,10 @@ def parse(page: str) -> Element:
                 if stack[k].name in _HOLDS_ITEMS:
                     break
         inside = stack[-1].inside
-        drop, part = _marked(name, m["rest"], inside) if m["rest"] else (False, name in ("article", "main"))
+        drop, part, label = _marked(name, m["rest"], inside) if m["rest"] else (False, name in ("article", "main"), "")
         if name == "header":
             drop |= not any(e.name in ("article", "main") for e in stack)
-        element = Element(name, drop or name in _NOT_TEXT, part, inside)
+        element = Element(name, drop or name in _NOT_TEXT, part, inside, label)
         stack[-1].children.append(element)
         if element.part:
             for e in stack:
@@ -197,28 +203,49 @@ def text_roots(tree: Element) -> list[Element]:
     return [tree]
 
 
+def _is_prose(e: Element, flat: bool, linked: bool, twin: bool) -> bool:
+    """Whether an element is part of the running text, so that it can only go with a block around it.
+
+    ``flat``: it holds no block; ``linked``: all its text is in links; ``twin``: the element beside it looks the same.
+    """
+    if e.name in _LISTS and not e.inside:
+        return not linked  # a list of nothing but links is a menu
+    if e.name in _PROSE:
+        return True
+    return flat and (not e.label or twin or "-" in e.name)  # a paragraph or word in other markup
+
+
 def subtree_hashes(tree: Element) -> tuple[dict[int, int], set[int]]:
     """Hashes of the subtrees that may be template, by element; and those of them that the markup alone doesn't delete.
 
-    Elements that hold an article are no candidates, nor is prose inside one.
+    Elements that hold an article are no candidates, nor is prose.
     """
     hashes: dict[int, int] = {}
     undecided: set[int] = set()
 
-    def walk(e: Element, inside: bool, dropped: bool) -> str:
-        inside |= e.part
+    def walk(e: Element, dropped: bool, twin: bool) -> tuple[str, bool, bool]:
         dropped |= e.drop and not e.holds_article
-        content = e.name + "(" + "|".join(" ".join(c.split()) if isinstance(c, str) else walk(c, inside, dropped) for c in e.children) + ")"
-        if not (e.part or e.holds_article or (inside and e.name in _PROSE) or len(content) < len(e.name) + 3):
+        parts, flat, linked = [], True, True
+        elements = [c for c in e.children if not isinstance(c, str)]
+        twins = {id(x) for pair in zip(elements, elements[1:]) if pair[0].label and pair[0].label == pair[1].label and pair[0].name == pair[1].name for x in pair}
+        for c in e.children:
+            if isinstance(c, str):
+                parts.append(" ".join(c.split()))
+                linked &= not parts[-1]
+                continue
+            content, c_flat, c_linked = walk(c, dropped, id(c) in twins)
+            parts.append(content)
+            flat &= c_flat and (c.name in _INLINE or c.name == "br" or "-" in c.name)
+            linked &= c_linked
+        content = e.name + "(" + "|".join(parts) + ")"
+        if not (e is tree or e.part or e.holds_article or len(content) < len(e.name) + 3 or _is_prose(e, flat, linked, twin)):
             digest = hashes[id(e)] = xxhash.xxh64_intdigest(content.encode("utf-8", "replace")) - (1 << 63)
             if not dropped:
                 undecided.add(digest)
-            return f"{digest:x}"
-        return content
+            content = f"{digest:x}"
+        return content, flat, linked or e.name == "a"
 
-    for c in tree.children:
-        if not isinstance(c, str):
-            walk(c, tree.part, False)
+    walk(tree, False, False)
     return hashes, undecided
 
 
@@ -231,7 +258,7 @@ def extract(page: str | None, recurring: Iterable[int] = ()) -> str:
     return " ".join(filter(None, (blocks(e, template, hashes) for e in text_roots(tree))))
 
 
-def main_text(pages: DataFrame, recurring_pages: int = RECURRING_PAGES) -> DataFrame:
+def main_text(pages: DataFrame, recurring_pages: int = RECURRING_PAGES, recurring_share: float = RECURRING_SHARE) -> DataFrame:
     """``page_id``, ``url`` and ``result`` (text, n_chars) of every page.
 
     A page without html has an empty text. Pages without a host in their url have no
@@ -249,13 +276,15 @@ def main_text(pages: DataFrame, recurring_pages: int = RECURRING_PAGES) -> DataF
         return pd.DataFrame(found, columns=["article", "subtrees", "undecided"])
 
     parsed = with_results(rows.where("host is not null and html is not null"), ["html"], hashed, "article long, subtrees array<long>, undecided array<long>")
-    seen = cut(parsed.select("key", "host", "result"))  # numbers only, read twice below
+    seen = cut(parsed.select("key", "host", "result"))  # numbers only, read three times below
     subtrees = seen.select("key", "host", "result.article", "result.undecided", F.explode("result.subtrees").alias("subtree"))
     template = (
         subtrees.groupBy("host", "subtree", "article").agg(F.max(F.array_contains("undecided", F.col("subtree"))).alias("needed"))
         .groupBy("host", "subtree").agg(F.count("*").alias("n"), F.max("needed").alias("needed"))
         .where((F.col("n") >= recurring_pages) & F.col("needed"))
     )
+    sizes = seen.groupBy("host").agg(F.count_distinct("result.article").alias("pages")).where(F.col("pages") * recurring_share > recurring_pages)
+    template = template.join(sizes, "host", "left").where(F.col("pages").isNull() | (F.col("n") >= F.col("pages") * recurring_share))
     own = subtrees.where(F.array_contains("undecided", F.col("subtree"))).select("key", "host", "subtree")
     path = fresh_dir(pages.sparkSession, "site-templates")
     own.join(template, ["host", "subtree"], "left_semi").groupBy("key").agg(F.collect_set("subtree").alias("recurring")).write.mode("overwrite").parquet(path)

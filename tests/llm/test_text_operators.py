@@ -98,6 +98,20 @@ def test_names_that_only_contain_a_box_word_keep_their_text():
     assert pages.extract('<main class="with-sidebar search">All</main>') == "All"
 
 
+def test_recurring_prose_stays_and_small_shares_are_no_template(spark):
+    """Pages with and without a marked article, and a box on 12 of 12 or of 150 pages of a host."""
+    menu, box = '<ul><li><a href="/">Home</a><li><a href="/b">About</a></ul>', '<div class="x"><p>Call us</p></div>'
+    plain = "<body>" + menu + box + "<h2>Summary</h2><p>Visit <a>France</a> <b>now</b> {i}</p><p>All rights matter.</p><table><tr><td>Yes<td>{i}</table>"
+    marked = '<article><div>Same words.</div><div class="t">Other words.</div><div class="t">Page {i}</div>' + box + "</article>"
+    rows = [(i, "https://plain.example/", plain.format(i=i)) for i in range(12)]
+    rows += [(100 + i, "https://marked.example/", marked.format(i=i)) for i in range(12)]
+    rows += [(200 + i, "https://large.example/", f"<p>Page {i}</p>" + (box if i < 12 else "")) for i in range(150)]
+    texts = {r.page_id: r.result.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[3] == "Summary Visit France now 3 All rights matter. Yes 3"
+    assert texts[103] == "Same words. Other words. Page 3"
+    assert texts[203] == "Page 3 Call us"
+
+
 def test_language_profiles(spark, odd_docs):
     words = {"en": "the and of this with that from have", "de": "der und die nicht mit ein auf für", "fr": "les des est pour dans une avec pas"}
     rng = random.Random(2)
