@@ -35,8 +35,8 @@ RECURRING_SHARE = 0.1
 DEEPEST = 400
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:\s+(?:[^\s>\"'=]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))?|[\"'=]))*+)\s*>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|select)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"'=]+|=\s*(?:\"[^\"]*\"|'[^']*')|[\"'=])*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"([^\s\"'>=/]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
@@ -46,8 +46,10 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _PROSE = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table caption thead tbody tfoot tr td th figure figcaption br hr article main".split())
 _LISTS = frozenset("ul ol dl table".split())
 _CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_HOLDS_ITEMS = frozenset("ul ol dl table div section article main aside nav body td th blockquote form header footer".split())
-_NOT_TEXT = frozenset("head title nav footer aside form button menu dialog object audio video canvas map".split())
+_HOLDS_ITEMS = frozenset("ul ol dl table div section article main aside nav body td th blockquote form header footer svg".split())
+#: Start tags that end a drawing whose own end tag is missing.
+_ENDS_DRAWING = frozenset("p div h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table blockquote pre hr br img b i em strong span section article main".split())
+_NOT_TEXT = frozenset("svg head title nav footer aside form button menu dialog object audio video canvas map".split())
 _NOT_TEXT_ROLES = frozenset("navigation banner complementary contentinfo search dialog alertdialog alert form menu menubar toolbar".split())
 _NOT_TEXT_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices "
@@ -121,7 +123,7 @@ def _marked(name: str, rest: str, inside: bool) -> tuple[bool, bool, str]:
 def parse(page: str) -> Element:
     """The element tree of a page. Missing end tags are supplied as browsers do for paragraphs, list items and cells."""
     root = Element("body")
-    stack, at = [root], 0
+    stack, at, drawing = [root], 0, 0  # drawing: where the last svg stands in the stack
     for m in _TAG.finditer(page):
         if m.start() > at:
             stack[-1].children.append(page[at : m.start()])
@@ -139,7 +141,11 @@ def parse(page: str) -> Element:
             continue
         if name in ("html", "body"):
             continue
-        if name not in _INLINE and name != "br":
+        if drawing and name in _ENDS_DRAWING:
+            if drawing < len(stack) and stack[drawing].name == "svg" and all(e.name != "foreignobject" for e in stack[drawing:]):
+                del stack[drawing:]
+                drawing = 0
+        if name not in _INLINE and name not in ("br", "svg") and "-" not in name:
             ends = _CLOSES_ITSELF.get(name, {"p"})
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k].name in ends:
@@ -156,7 +162,11 @@ def parse(page: str) -> Element:
         if element.part:
             for e in stack:
                 e.holds_article = True
+        if name == "svg" and m["rest"].endswith("/"):
+            continue
         if name not in _EMPTY and len(stack) < DEEPEST:
+            if name == "svg":
+                drawing = len(stack)
             stack.append(element)
     if at < len(page):
         stack[-1].children.append(page[at:])

@@ -112,6 +112,20 @@ def test_recurring_prose_stays_and_small_shares_are_no_template(spark):
     assert texts[203] == "Page 3 Call us"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<p>One <svg class="i"/>two</p><p>three', "One two three"),
+    ("<p>One</p><svg-icon></svg-icon><template-card>two</template-card> three", "One two three"),
+    ('<p>One <svg viewBox="0 0"><title>t</title><g><path d="M0"/><text>label</text></g></svg>two', "One two"),
+    ("<p>One<svg><path/></svg>two</p>", "Onetwo"),
+    ("<svg><foreignObject><div>label</div></foreignObject></svg>One", "One"),
+    ("<div><svg><path d='M0'><p>One</p></div>two", "One two"),
+    ('One<br/>two<img src="x"/> <a title="a>b"class=c>three</a> 1 < 2', "One two three 1 < 2"),
+    ("One<template>x</template><script >y</script> two<style/>z", "One two"),
+])
+def test_text_after_drawings_and_custom_elements(page, text):
+    assert pages.extract(page) == text
+
+
 def test_language_profiles(spark, odd_docs):
     words = {"en": "the and of this with that from have", "de": "der und die nicht mit ein auf für", "fr": "les des est pour dans une avec pas"}
     rng = random.Random(2)
