@@ -1,19 +1,19 @@
-"""Removal of passages that occur more than once, with prefix-partitioned suffix trees.
+"""Removal of passages that occur more than once, found in groups that share a prefix.
 
 A passage counts as repeated if a window of ``length`` consecutive words also starts
-anywhere else. The suffix tree of all words would not fit anywhere, so it is built in
-parts that fit into memory:
+anywhere else. Only windows of this one length matter, so no suffix tree is built:
+equal windows get equal names, in groups that fit into memory:
 
 1. Anchors. In every window the five-word prefix with the smallest hash is its anchor.
    Equal windows have equal anchors, so only windows whose anchor's prefix occurs again
    can be repeated. This leaves a row per 16 words or so, without text.
 2. Groups. Suffixes whose prefix recurs are sent, as text, to the group of that prefix;
    rare prefixes share a group. A prefix with more suffixes than fit into a group is
-   extended to the full window length; there the prefix is itself a node of the tree and
-   counting, which Spark does before it shuffles, takes the place of building.
-3. Subtrees. Each group's tree is built level by level, from nodes a quarter as deep as
-   a window: the nodes of depth ``2 d`` are pairs of nodes of depth ``d`` in a row. Nodes of depth ``length``
-   with two leaves or more are the repeats.
+   extended to the full window length; there whole windows are hashed and counted, which
+   Spark does in part before it shuffles.
+3. Names. In each group, word runs a quarter as long as a window are named first: a run of
+   ``2 d`` words is a pair of named runs of ``d`` words. Names of ``length`` words that
+   occur twice or more are the repeats.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def anchors(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray,
 
 
 def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
-    """The windows of each text that occur at least twice among all of them: the deep nodes of their suffix tree."""
+    """The windows of each text that occur at least twice among all of them."""
     words = Words(texts)
     starts = np.arange(len(words.starts))
     valid = np.zeros(len(starts), bool)
