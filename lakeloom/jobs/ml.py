@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lakeloom.jobs.layers import churn_features, laptop_features
 from lakeloom.models import encoding, fitting, search
-from lakeloom.models.columns import searched_prediction
 from lakeloom.models.store import ModelRegistry, RunLog, load_model, save_model
 from lakeloom.operators import metrics
 from lakeloom.operators.split import is_test, mark_split
@@ -432,8 +431,8 @@ def laptop_search_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFra
     try:
         result = _laptop_search(spark, split)
         rows = laptop_features(spark, tables_dir).withColumn("is_test", is_test(laptop.KEY))
-        scored = rows.select("laptop_ID", "Price_euros", "is_test", searched_prediction(spark, result).alias("prediction"),
-                             F.lit(result.best_family).alias("model_family"))
+        scored = fitting.score(result.best, rows).select("laptop_ID", "Price_euros", "is_test", "prediction",
+                                                         F.lit(result.best_family).alias("model_family"))
         return store_result(spark, scored, "laptop_search_predictions")
     finally:
         split.release()
@@ -445,8 +444,7 @@ def churn_search_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFram
     try:
         result = _churn_search(spark, split)
         rows = churn_features(spark, tables_dir).withColumn("is_test", is_test(churn.KEY))
-        scored = rows.select("CustomerId", "Exited", "is_test", searched_prediction(spark, result).alias("probability")
-                             ).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+        scored = fitting.score(result.best, rows).select("CustomerId", "Exited", "is_test", "probability", "prediction")
         stored = store_result(spark, scored, "churn_search_predictions")
         test = stored.where(F.col("is_test") & F.col("prediction").isNotNull() & F.col("Exited").isin(0, 1))
         auc = metrics.hard_label_auc(test, "Exited", "prediction")

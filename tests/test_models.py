@@ -129,30 +129,35 @@ def test_python_model_as_batched_column(spark):
     assert got == [0.0, 5.5]
 
 
-def test_every_searched_family_as_a_function_equals_transform(spark):
+def test_search_scoring_takes_any_spark_model(spark, small, monkeypatch):
+    """A model with a log link, whose prediction is not the weighted sum of its features."""
+    from pyspark.ml import PipelineModel
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
 
     from lakeloom.models import search
-    from lakeloom.models.columns import stage_function
-
-    rng = np.random.default_rng(3)
-    x = rng.normal(size=(400, 3)).round(2)
-    y = (x[:, 0] * x[:, 1] + x[:, 2] > 0).astype(float)
-    rows = spark.createDataFrame([(*map(float, a), float(b)) for a, b in zip(x, y)], "a double, b double, c double, y double")
-    vectors = VectorAssembler(inputCols=["a", "b", "c"], outputCol=fitting.FEATURES).transform(rows).persist()
-    for trials in (search.regression_trials("y"), search.classification_trials("y")):
-        for _, _, estimator in {family: (family, s, e) for family, s, e in reversed(trials)}.values():
-            fitted = fitting.without_summary(estimator.fit(vectors), spark)
-            scored = fitting.score(fitted, vectors).toPandas()
-            column = "probability" if fitted.hasParam("probabilityCol") else "prediction"
-            got = stage_function(spark, fitted)(scored[["a", "b", "c"]].to_numpy())
-            assert np.allclose(got, scored[column], atol=1e-9), type(fitted)
-    vectors.unpersist()
-
-
-def test_search_result_as_a_column_equals_transform(spark, laptop_split):
+
+    def found(spark, split):
+        numeric = ["screen_size_norm", "weight_kg"]
+        assembler = VectorAssembler(inputCols=numeric, outputCol=fitting.FEATURES, handleInvalid="keep")
+        rows = assembler.transform(split.usable([*numeric, laptop.LABEL], F.col(laptop.LABEL) > 0))
+        glm = GeneralizedLinearRegression(family="gamma", link="log", featuresCol=fitting.FEATURES, labelCol=laptop.LABEL)
+        fitted = fitting.without_summary(glm.fit(rows), spark)
+        weights.extend([fitted.intercept, *fitted.coefficients])
+        model = PipelineModel(stages=[assembler, fitted, fitting._null_prediction_stage(numeric, ["prediction"])])
+        return search.SearchResult(spark.range(0), model, "glm", "rmse")
+
+    weights: list[float] = []
+    monkeypatch.setattr(ml, "_laptop_search", found)
+    scored = ml.laptop_search_batch_scoring(spark, small).select("laptop_ID", "prediction").toPandas()
+    x = ml.laptop_features(spark, small).select("laptop_ID", "screen_size_norm", "weight_kg").toPandas()
+    expected = np.exp(weights[0] + weights[1] * x["screen_size_norm"].astype(float) + weights[2] * x["weight_kg"].astype(float))
+    assert len(scored) == len(x)
+    assert np.allclose(np.sort(scored["prediction"].astype(float)), np.sort(expected), equal_nan=True)
+
+
+def test_search_keeps_the_best_trial_and_scores_incomplete_rows_as_null(spark, laptop_split):
     from lakeloom.models import search
-    from lakeloom.models.columns import searched_prediction
 
     numeric, categorical = list(laptop.NUMERIC_FEATURES), list(laptop.CATEGORICAL_FEATURES)
     usable = laptop_split.usable([*numeric, *categorical, laptop.LABEL]).where(~F.col("is_test"))
@@ -160,6 +165,9 @@ def test_search_result_as_a_column_equals_transform(spark, laptop_split):
     trials = found.trials.collect()
     assert [t.trial for t in trials] == [1, 2, 3, 4, 5]
     assert min(trials, key=lambda t: t.rmse).rmse == next(t.rmse for t in trials if t.is_best)
-    both = fitting.score(found.best, laptop_split.rows.withColumn("column", searched_prediction(spark, found))).select("prediction", "column").collect()
-    assert any(a is None for a, _ in both)
-    assert all((a is None and b is None) or a == pytest.approx(b, rel=1e-9) for a, b in both)
+    missing = F.lit(False)
+    for c in numeric:
+        missing = missing | F.col(c).isNull()
+    both = fitting.score(found.best, laptop_split.rows).select("prediction", missing).collect()
+    assert any(empty for _, empty in both)
+    assert all((value is None) == empty for value, empty in both)
