@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import bpe, jaccard, language, mixing, pages, quality, repeats, topk, toxicity, vectors
+from lakeloom.llm import alignment, bpe, jaccard, language, manifest, mixing, pages, quality, repeats, token_files, topk, toxicity, vectors
 from lakeloom.llm.tables import held_out, table
+from lakeloom.session import fresh_dir
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,3 +80,31 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     profiles = language.fit(docs.where(~held_out("doc_id", 4, 2)))
     return language.identify(docs.select("doc_id", "text"), profiles).select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "result.lang_pred", "result.score")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle manifest of the documents by language, and what it says of a copy in which some rows' n_chars were changed."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    more = (F.col("n_chars").cast("decimal(20,0)") + 1).cast("string")
+    leaf = manifest.row_digest([F.col(c) for c in columns])
+    other = manifest.row_digest([more if c == "n_chars" else F.col(c) for c in columns])
+    leaves = table(spark, tables_dir, "documents").select("doc_id", F.col("lang").alias("branch"), leaf.alias("leaf"), F.when(changed, other).alias("changed"))
+    checked = manifest.manifest(leaves.withColumn("claimed", F.coalesce("changed", "leaf")))
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    kept = alignment.stored(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return alignment.with_pair_counts(kept).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents' token ids as ORC files and read back where each document starts and what it holds."""
+    path = f"{fresh_dir(spark, 'tokens')}/ids"
+    token_files.write(table(spark, tables_dir, "documents"), os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", token_files.checksum("ids").alias("ids_crc32"))
