@@ -155,7 +155,7 @@ def manifest(leaves: DataFrame, fan_out: int = FAN_OUT, height: int = HEIGHT) ->
     blocks = cut(_blocks(nodes, fan_out, height))
     roots = cut(_roots(blocks, fan_out, height))
     subroots, inner = _paths(roots, fan_out, height)
-    tops, outer = _paths(subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), "digest"), fan_out, height)
+    tops, outer = _paths(cut(subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), "digest")), fan_out, height)
     outer = outer.select(F.col("place").alias("tree"), F.col("path").alias("outer"))
     root = tops.first()  # one row, or none
     upper = inner.join(outer, "tree").join(subroots.withColumnRenamed("digest", "subroot"), "tree").select(

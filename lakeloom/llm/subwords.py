@@ -10,13 +10,16 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
+from lakeloom.llm.words import slices
+
 #: Word parts kept per worker; a full table starts anew, which costs time but changes nothing.
-CACHE = 400_000
+CACHE = 600_000
 _BEFORE_WORD = re.compile(r"(?= \S)")
 _AFTER_WORD = re.compile(r"(?<! )(?= )")
 
@@ -30,18 +33,17 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text, as 32-bit integers."""
-        parts = [[t] if self.cut is None or any(s in t for s in self.uncut) else self.cut.split(t) for t in texts]
-        if len(self.known) > CACHE:
-            self.known.clear()
-        known = self.known
-        new = list({p for own in parts for p in own if p not in known})
-        long = [p for p in new if len(p) > 64]
-        for start in range(0, len(new), 4096):
-            some = new[start : start + 4096]
-            known.update(zip(some, [np.array(ids, np.int32).tobytes() for ids in self.encode_parts(some)]))
-        out = [np.frombuffer(b"".join([known[p] for p in own]), np.int32) for own in parts]
-        for p in long:
-            del known[p]
+        out: list[np.ndarray] = []
+        for start, end in slices(texts):
+            parts = [[t] if self.cut is None or any(s in t for s in self.uncut) else self.cut.split(t) for t in texts[start:end]]
+            if len(self.known) > CACHE:
+                self.known.clear()
+            new = list(set().union(*parts).difference(self.known))
+            self.known.update(zip(new, [array("i", ids).tobytes() for ids in self.encode_parts(new)]))
+            out += [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in parts]
+            for p in new:
+                if len(p) > 64:
+                    del self.known[p]
         return out
 
 
