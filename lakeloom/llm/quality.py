@@ -98,16 +98,25 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -700, 700)))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Discriminant:
-    """Learn from every row whose label is 0 or 1; rows with another or no label are left out."""
+def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with ``result.measures``: the statistics of every whole text, zeros if it has no words."""
+
+    def run(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"measures": list(statistics([to_bytes(t) for t in texts]))})
+
+    return with_results(docs, [text], run, "measures array<double>")
+
+
+def fit(labelled: DataFrame) -> Discriminant:
+    """Learn from every row (measures, label) whose label is 0 or 1; rows with another or no label are left out."""
     size = len(STATISTICS)
 
     def moments(batches):
         for b in batches:
-            x, y = statistics([to_bytes(t) for t in b["text"]]), b["label"].to_numpy()
+            x, y = np.reshape([*b["measures"]], (-1, size)), b["label"].to_numpy()
             yield pd.DataFrame([(c, float((y == c).sum()), x[y == c].sum(0).tolist(), (x[y == c].T @ x[y == c]).ravel().tolist()) for c in (0, 1)], columns=["label", "n", "sums", "squares"])
 
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    rows = labelled.select("measures", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
     parts = rows.mapInPandas(moments, "label int, n double, sums array<double>, squares array<double>")
     total = parts.groupBy("label").agg(
         F.sum("n"), F.array(*[F.sum(F.col("sums")[i]) for i in range(size)]), F.array(*[F.sum(F.col("squares")[i]) for i in range(size * size)])
@@ -118,10 +127,10 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Discri
     return Discriminant.from_sums(counts, sums, squares)
 
 
-def score_texts(docs: DataFrame, model: Discriminant, text: str = "text") -> DataFrame:
-    """``docs`` with ``result.score``: the probability that a whole text is good. An empty or missing text is scored as a text of no words."""
+def score(measured: DataFrame, model: Discriminant) -> DataFrame:
+    """``measured`` with ``result.score``: the probability that a text with these ``measures`` is good."""
 
-    def score(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"score": model.score(statistics([to_bytes(t) for t in texts]))})
+    def run(measures: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"score": model.score(np.reshape([*measures], (-1, len(STATISTICS))))})
 
-    return with_results(docs, [text], score, "score double")
+    return with_results(measured, ["measures"], run, "score double")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm import alignment, bpe, jaccard, language, manifest, mixing, pages, quality, repeats, token_files, topk, toxicity, vectors
+from lakeloom.llm.groups import cut
 from lakeloom.llm.tables import held_out, table
 from lakeloom.session import fresh_dir
 
@@ -44,14 +45,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard.near_documents(table(spark, tables_dir, "documents")).select("doc_id", "class_id", "n_links", "kept")
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """Documents with a label, without the held-out fold; a document labelled twice counts once, as the larger label."""
-    labels = table(spark, tables_dir, "labels").where(~held_out("doc_id", 5, 0)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    return table(spark, tables_dir, "documents").select("doc_id", "text", "lang").join(labels.where("label is not null"), "doc_id")
+def _labels(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """Labels of documents outside the held-out fold; a document labelled twice counts once, as the larger label."""
+    return table(spark, tables_dir, "labels").where(~held_out("doc_id", 5, 0)).groupBy("doc_id").agg(F.max(label).alias("label"))
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Network:
-    return toxicity.fit(_labelled(spark, tables_dir, "toxic"))
+    return toxicity.fit(table(spark, tables_dir, "documents"), _labels(spark, tables_dir, "toxic"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,9 +62,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How likely each document is of good quality."""
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = quality.score_texts(docs, quality.fit(_labelled(spark, tables_dir, "quality")))
+    """How likely each document is of good quality. Texts are measured once, for learning and for scoring."""
+    measured = cut(quality.measure(table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "result.measures"))
+    scored = quality.score(measured, quality.fit(measured.join(_labels(spark, tables_dir, "quality"), "doc_id")))
     return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "result.score", (F.col("result.score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -156,11 +156,12 @@ def test_language_of_held_out_documents(spark, data_root):
 
 
 def test_classifiers_score_odd_texts_and_learn_from_nothing(spark, odd_docs):
-    empty = odd_docs.select("doc_id", "text", "lang", F.lit(1).alias("label")).limit(0)
-    for scored in (quality.score_texts(odd_docs, quality.fit(empty)), toxicity.score_texts(odd_docs, toxicity.fit(empty))):
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    measured = quality.measure(odd_docs).select("doc_id", "result.measures")
+    for scored in (quality.score(measured, quality.fit(measured.join(labels, "doc_id"))), toxicity.score_texts(odd_docs, toxicity.fit(odd_docs, labels))):
         scores = [r.result.score for r in scored.collect()]
         assert len(scores) == len(ODD_TEXTS) and all(0 <= s <= 1 for s in scores)
-    assert quality.score_texts(odd_docs.limit(0), quality.fit(empty)).count() == 0
+    assert quality.measure(odd_docs.limit(0)).count() == 0
 
 
 def test_network_finds_a_word_anywhere_in_a_text():
