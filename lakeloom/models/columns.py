@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.models.encoding import quote_ident
-from lakeloom.models.fitting import FittedModel, coefficients
+from lakeloom.models.fitting import FittedModel, linear_sql
 
 
 def linear_prediction(fitted: FittedModel) -> Column:
@@ -30,16 +30,7 @@ def linear_prediction(fitted: FittedModel) -> Column:
     """
     if fitted.kind != "regression":
         raise ValueError(f"{fitted.name} is a classifier: its linear score is no prediction")
-    terms = dict(coefficients(fitted))
-    levels = {name: (feature, value) for feature, value, name in fitted.one_hot}
-    expr = F.lit(terms.pop("intercept"))
-    for name, weight in terms.items():
-        if name in levels:
-            feature, value = levels[name]
-            x = F.coalesce((F.col(quote_ident(feature)) == F.lit(value)).cast("double"), F.lit(0.0))
-        else:
-            x = F.col(quote_ident(name)).cast("double")
-        expr = expr + F.lit(weight) * x
+    expr = F.expr(linear_sql(fitted.numeric, fitted.one_hot, fitted.weights))
     if fitted.params.get("log_label") == "True":
         expr = F.exp(expr)
     return expr

@@ -1,18 +1,21 @@
 """Feature encodings learned from training rows and applied as SQL stages.
 
-Fitted one-hot levels and scaling statistics become ``SQLTransformer`` stages, so a
-whole model (encoding, scaling, estimator, output clean-up) is one stock
-``PipelineModel`` that saves and loads without custom code. Only the levels and the
-per-column statistics reach the driver, never rows.
+One-hot levels become stock indexer and encoder stages that give sparse vectors, one per
+feature, whatever the number of levels; scaling statistics become an ``SQLTransformer``. So
+a whole model (encoding, scaling, estimator, output clean-up) is one ``PipelineModel`` that
+saves and loads without custom code. Only the levels and the per-column statistics reach
+the driver, never rows.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.ml import Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000  # guard: the encoding is one column per level
+#: Start of the names of columns that the encoder stages add.
+ENCODED = "__level"
 
 
 def quote_ident(name: str) -> str:
@@ -31,15 +34,13 @@ def learn_levels(train: DataFrame, columns: list[str]) -> dict[str, list[str]]:
         [], columns, "feature", "level"
     )
     distinct = long.where(F.col("level").isNotNull()).groupBy("feature", "level").agg(F.lit(1).alias("one"))
-    if distinct.count() > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} one-hot levels; encode with a hashed or indexed scheme instead")
     levels: dict[str, list[str]] = {c: [] for c in columns}
     for row in distinct.select("feature", "level").collect():
         levels[row.feature].append(row.level)
     return {c: sorted(v) for c, v in levels.items()}
 
 
-def one_hot_columns(levels: dict[str, list[str]], drop_first: bool = False) -> list[tuple[str, str, str]]:
+def one_hot_columns(levels: dict[str, list[str]]) -> list[tuple[str, str, str]]:
     """(feature, level, column name) per encoded level.
 
     Names are ``<feature>_<level>``; a level whose name equals an earlier one when
@@ -47,7 +48,7 @@ def one_hot_columns(levels: dict[str, list[str]], drop_first: bool = False) -> l
     """
     out, seen = [], set()
     for feature, values in levels.items():
-        for v in values[1:] if drop_first else values:
+        for v in values:
             name, k = f"{feature}_{v}", 1
             while name.lower() in seen:
                 k += 1
@@ -57,18 +58,20 @@ def one_hot_columns(levels: dict[str, list[str]], drop_first: bool = False) -> l
     return out
 
 
-def one_hot_names(levels: dict[str, list[str]], drop_first: bool = False) -> list[str]:
-    return [name for _, _, name in one_hot_columns(levels, drop_first)]
+def one_hot_stages(spark: SparkSession, levels: dict[str, list[str]]) -> tuple[list[Transformer], list[str]]:
+    """Stages that add a sparse 0/1 vector per feature, and the vectors' names; NULL or unseen values give zeros.
 
-
-def one_hot_stage(levels: dict[str, list[str]], drop_first: bool = False) -> SQLTransformer:
-    """Adds a 0/1 double column per level; NULL or unseen values give 0."""
-    exprs = [
-        f"CAST(coalesce({quote_ident(feature)} = {quote_text(v)}, false) AS DOUBLE) AS {quote_ident(name)}"
-        for feature, v, name in one_hot_columns(levels, drop_first)
-    ]
-    select = ", ".join(["*"] + exprs)
-    return SQLTransformer(statement=f"SELECT {select} FROM __THIS__")
+    Each feature's index column ``__level<i>`` is its number of levels where the value is NULL or unseen.
+    """
+    known = [c for c, values in levels.items() if values]
+    if not known:
+        return [], []
+    index, vectors = [f"{ENCODED}{i}" for i in range(len(known))], [f"{ENCODED}s{i}" for i in range(len(known))]
+    indexers = [StringIndexerModel.from_labels(levels[c], inputCol=c, outputCol=f"{i}i", handleInvalid="keep") for c, i in zip(known, index)]
+    # Without the level names, of which the encoder would take no empty one.
+    plain = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(f'{i}i' for i in index)}), {', '.join(f'{i}i + 0D AS {i}' for i in index)} FROM __THIS__")
+    sizes = spark.createDataFrame([tuple(float(len(levels[c])) for c in known)], index)
+    return [*indexers, plain, OneHotEncoder(inputCols=index, outputCols=vectors).fit(sizes)], vectors
 
 
 def one_hot_long(df: DataFrame, train: DataFrame, key: list[str], columns: list[str]) -> DataFrame:

@@ -2,10 +2,12 @@
 
 Objectives and how they map to Spark's estimators (n training rows):
 
-* least squares with intercept: ``LinearRegression(solver="normal")`` - one pass
-  builds the Gram matrix, the driver solves a (p+1)-square system. One-hot columns
-  drop their first level for unpenalised fits so the design has full rank (the
-  predictions are the same as with every level).
+* least squares with intercept: with every level of a category kept, many coefficient
+  sets fit equally well. The one with the smallest sum of squares counts, so each
+  category's effects sum to 0 and a missing category means an average one. Spark gathers
+  means, deviations and correlations; the driver solves for them from their eigenvectors.
+  Beyond ``MOST_CORRELATED`` features, where that matrix gets too large, L-BFGS finds a fit
+  and its level effects are centred.
 * ridge, ``sum (y - b - w.x)^2 + alpha * |w|^2``: Spark scales the label by its
   population deviation before applying the penalty, so ``regParam`` is
   ``alpha * std_pop(y) / n`` with ``standardization=False``.
@@ -18,26 +20,31 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.session import fresh_dir
 from lakeloom.models.encoding import (
+    ENCODED,
     learn_levels,
     learn_scaling,
     one_hot_columns,
-    one_hot_names,
-    one_hot_stage,
+    one_hot_stages,
     quote_ident,
+    quote_text,
     scaling_stage,
 )
 
 FEATURES = "__features"
+#: Features up to which least squares works on their correlation matrix (Spark's own limit for normal equations).
+MOST_CORRELATED = 4096
 
 
 @dataclass
@@ -51,12 +58,8 @@ class FittedModel:
     feature_names: list[str]
     params: dict[str, str] = field(default_factory=dict)
     kind: str = "regression"  # regression or classification
-    encoder: Transformer | None = None  # the one-hot stage, skipped for already encoded input
     one_hot: list[tuple[str, str, str]] = field(default_factory=list)  # (feature, level, column name)
-
-    def encoded_input_model(self) -> PipelineModel:
-        """The model without its one-hot stage, for input that carries ``<feature>_<level>`` columns."""
-        return PipelineModel(stages=[s for s in self.model.stages if s is not self.encoder])
+    weights: list[float] = field(default_factory=list)  # the intercept, then one weight per feature
 
     def transform(self, df: DataFrame) -> DataFrame:
         return score(self.model, df)
@@ -71,7 +74,7 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     if "__probability" in out.columns:
         p = F.when(F.col("__probability").isNotNull(), vector_to_array(F.col("__probability"))[1])
         out = out.withColumn("probability", p).withColumn("prediction", (p > 0.5).cast("int"))
-    return out.drop(*[c for c in ("__probability", "__raw", "__class", FEATURES) if c in out.columns])
+    return out.drop(*[c for c in out.columns if c in ("__probability", "__raw", "__class", FEATURES) or c.startswith(ENCODED)])
 
 
 def without_summary(model, spark: SparkSession):
@@ -86,8 +89,55 @@ def without_summary(model, spark: SparkSession):
     return type(model).load(path)
 
 
-def _assembler(names: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=names, outputCol=FEATURES, handleInvalid="keep")
+def feature_stages(spark: SparkSession, numeric: list[str], levels: dict[str, list[str]]) -> list[Transformer]:
+    """Stages from raw columns to one vector: the numbers, then a 0/1 place per level."""
+    encoders, vectors = one_hot_stages(spark, levels)
+    return [*encoders, VectorAssembler(inputCols=[*numeric, *vectors], outputCol=FEATURES, handleInvalid="keep")]
+
+
+def linear_sql(numeric: list[str], one_hot: list[tuple[str, str, str]], weights: list[float]) -> str:
+    """The intercept plus all weighted features as SQL; a NULL number gives NULL, a NULL or unseen level adds nothing."""
+    terms = [f"({weights[0]!r}D)"] + [f"({w!r}D) * CAST({quote_ident(c)} AS DOUBLE)" for c, w in zip(numeric, weights[1:])]
+    effects: dict[str, list[str]] = {}
+    for (feature, level, _), w in zip(one_hot, weights[1 + len(numeric) :]):
+        effects.setdefault(feature, []).append(f"WHEN {quote_text(level)} THEN ({w!r}D)")
+    terms += [f"CASE {quote_ident(c)} {' '.join(whens)} ELSE 0D END" for c, whens in effects.items()]
+    return " + ".join(terms)
+
+
+def smallest_least_squares(rows: DataFrame, target: str) -> list[float]:
+    """Intercept and weights of the least-squares fit of ``target`` on the vectors ``FEATURES``, with the smallest sum of squared weights.
+
+    Rows are read by Spark's correlation and summary aggregations. Eigenvectors of the
+    correlation matrix with eigenvalue 0 are the combinations of features that no row
+    varies in; the part of the solution along them is taken out again on the features'
+    own scale.
+    """
+    both = VectorAssembler(inputCols=[FEATURES, target], outputCol="__both").transform(rows).select("__both")
+    stats = both.select(Summarizer.metrics("count", "mean", "std").summary(F.col("__both")).alias("s")).first().s
+    mean, deviation = stats["mean"].toArray(), stats["std"].toArray()
+    if stats["count"] < 2:
+        return [float(mean[-1]), *np.zeros(len(mean) - 1).tolist()]
+    matrix = np.nan_to_num(Correlation.corr(both, "__both").first()[0].toArray())
+    varies = deviation[:-1] > 0
+    scale = np.where(varies, deviation[:-1], 1.0)
+    own = matrix[:-1, :-1] * np.outer(varies, varies)
+    values, vectors = np.linalg.eigh(own)
+    real = values > 1e-10 * max(len(values), 1)
+    solution = vectors[:, real] @ ((vectors[:, real].T @ (matrix[:-1, -1] * varies)) / values[real]) * deviation[-1] / scale
+    if not real.all():
+        free = np.linalg.qr(vectors[:, ~real] / scale[:, None])[0]
+        solution = solution - free @ (free.T @ solution)
+    return [float(mean[-1] - mean[:-1] @ solution), *solution.tolist()]
+
+
+def _centred_stage(levels: dict[str, list[str]], numbers: int, weights: list[float]) -> SQLTransformer:
+    """Adds each category's mean effect where its value is NULL or unseen, as if all effects summed to 0."""
+    terms, at = ["prediction"], numbers
+    for i, values in enumerate(v for v in levels.values() if v):
+        terms.append(f"CASE WHEN {ENCODED}{i} = {len(values)} THEN ({float(np.mean(weights[at : at + len(values)]))!r}D) ELSE 0D END")
+        at += len(values)
+    return SQLTransformer(statement=f"SELECT * EXCEPT (prediction), {' + '.join(terms)} AS prediction FROM __THIS__")
 
 
 def _null_prediction_stage(numeric: list[str], columns: list[str]) -> SQLTransformer:
@@ -110,35 +160,34 @@ def fit_regression(train: DataFrame, label: str, numeric: list[str], categorical
     With ``log_label`` the fit is to ln(label) and the model predicts exp of the fit.
     """
     levels = learn_levels(train, categorical)
-    drop_first = alpha == 0.0
-    names = list(numeric) + one_hot_names(levels, drop_first)
-    target = "__target"
+    one_hot = one_hot_columns(levels)
+    names = [*numeric, *[n for _, _, n in one_hot]]
     y = F.log(F.col(label).cast("double")) if log_label else F.col(label).cast("double")
-    fit_rows = train.withColumn(target, y)
-    stages: list[Transformer] = []
-    encoder = one_hot_stage(levels, drop_first) if categorical else None
-    if encoder is not None:
-        stages.append(encoder)
-    stages.append(_assembler(names))
-    if alpha > 0:
-        std, n = label_std_pop(fit_rows, target)
-        reg = alpha * std / n if n else 0.0
+    fit_rows = train.withColumn("__target", y)
+    stages = feature_stages(train.sparkSession, numeric, levels)
+    vectors = PipelineModel(stages).transform(fit_rows)
+    reg, solver = 0.0, "correlations"
+    if alpha == 0.0 and len(names) <= MOST_CORRELATED:
+        weights = smallest_least_squares(vectors.select(FEATURES, "__target"), "__target")
+        stages = [SQLTransformer(statement=f"SELECT *, {linear_sql(numeric, one_hot, weights)} AS prediction FROM __THIS__")]
     else:
-        reg = 0.0
-    lr = LinearRegression(featuresCol=FEATURES, labelCol=target, predictionCol="prediction", solver="normal",
-                          regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True)
-    prepared = Pipeline(stages=stages).fit(fit_rows)
-    fitted = without_summary(lr.fit(prepared.transform(fit_rows)), train.sparkSession)
-    tail: list[Transformer] = []
+        if alpha > 0:
+            std, n = label_std_pop(fit_rows, "__target")
+            reg = alpha * std / n if n else 0.0
+        solver = "normal" if len(names) <= MOST_CORRELATED else "l-bfgs"
+        lr = LinearRegression(featuresCol=FEATURES, labelCol="__target", predictionCol="prediction", solver=solver, maxIter=1000, tol=1e-9,
+                              regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True)
+        fitted = without_summary(lr.fit(vectors), train.sparkSession)
+        weights = [float(fitted.intercept), *fitted.coefficients.toArray().tolist()]
+        stages.append(fitted)
+        if alpha == 0.0:
+            stages.append(_centred_stage(levels, len(numeric), weights[1:]))
     if log_label:
-        tail.append(SQLTransformer(statement="SELECT * EXCEPT (prediction), exp(prediction) AS prediction FROM __THIS__"))
-    tail.append(_null_prediction_stage(numeric, ["prediction"]))
-    model = PipelineModel(stages=list(prepared.stages) + [fitted] + tail)
-    params = {"solver": "normal", "alpha": repr(alpha), "regParam": repr(reg), "log_label": str(log_label),
+        stages.append(SQLTransformer(statement="SELECT * EXCEPT (prediction), exp(prediction) AS prediction FROM __THIS__"))
+    stages.append(_null_prediction_stage(numeric, ["prediction"]))
+    params = {"solver": solver, "alpha": repr(alpha), "regParam": repr(reg), "log_label": str(log_label),
               "features": ",".join(names)}
-    enc = prepared.stages[0] if encoder is not None else None
-    return FittedModel(name, model, list(numeric), list(categorical), names, params, "regression", enc,
-                       one_hot_columns(levels, drop_first))
+    return FittedModel(name, PipelineModel(stages), list(numeric), list(categorical), names, params, "regression", one_hot, weights)
 
 
 def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical: list[str], name: str,
@@ -149,14 +198,12 @@ def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical:
     statistics of ``scaling_rows`` (by default the rows it is fitted on). Outputs ``probability`` (of class 1) and ``prediction`` (0/1).
     """
     levels = learn_levels(train, categorical)
-    names = list(numeric) + one_hot_names(levels, False)
+    one_hot = one_hot_columns(levels)
+    names = [*numeric, *[n for _, _, n in one_hot]]
     stages: list[Transformer] = []
     if scaled and numeric:
         stages.append(scaling_stage(learn_scaling(train if scaling_rows is None else scaling_rows, numeric)))
-    encoder = one_hot_stage(levels, False) if categorical else None
-    if encoder is not None:
-        stages.append(encoder)
-    stages.append(_assembler(names))
+    stages += feature_stages(train.sparkSession, numeric, levels)
     n = train.count()
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, regParam=1.0 / (c * n) if n else 0.0,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=500,
@@ -167,9 +214,8 @@ def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical:
     model = PipelineModel(stages=list(prepared.stages) + [fitted, _null_prediction_stage(numeric, ["__probability"])])
     params = {"C": repr(c), "regParam": repr(1.0 / (c * n) if n else 0.0), "scaled": str(scaled),
               "features": ",".join(names)}
-    enc = prepared.stages[stages.index(encoder)] if encoder is not None else None
-    return FittedModel(name, model, list(numeric), list(categorical), names, params, "classification", enc,
-                       one_hot_columns(levels, False))
+    weights = [float(fitted.intercept), *fitted.coefficients.toArray().tolist()]
+    return FittedModel(name, model, list(numeric), list(categorical), names, params, "classification", one_hot, weights)
 
 
 def fit_ridge_classifier(train: DataFrame, label: str, numeric: list[str], categorical: list[str], name: str,
@@ -183,13 +229,9 @@ def fit_ridge_classifier(train: DataFrame, label: str, numeric: list[str], categ
         "CAST(NULL AS DOUBLE) AS probability FROM __THIS__"
     ))
     model = PipelineModel(stages=list(reg.model.stages) + [out])
-    return FittedModel(name, model, reg.numeric, reg.categorical, reg.feature_names, reg.params, "classification",
-                       reg.encoder)
+    return FittedModel(name, model, reg.numeric, reg.categorical, reg.feature_names, reg.params, "classification", reg.one_hot, reg.weights)
 
 
 def coefficients(fitted: FittedModel) -> list[tuple[str, float]]:
     """(term, coefficient) pairs: the intercept, then one per feature column."""
-    est = next(s for s in fitted.model.stages if hasattr(s, "coefficients"))
-    return [("intercept", float(est.intercept))] + [
-        (n, float(v)) for n, v in zip(fitted.feature_names, est.coefficients.toArray())
-    ]
+    return list(zip(["intercept", *fitted.feature_names], fitted.weights))

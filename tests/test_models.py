@@ -171,3 +171,41 @@ def test_search_keeps_the_best_trial_and_scores_incomplete_rows_as_null(spark, l
     both = fitting.score(found.best, laptop_split.rows).select("prediction", missing).collect()
     assert any(empty for _, empty in both)
     assert all((value is None) == empty for value, empty in both)
+
+
+def test_least_squares_has_the_smallest_weights(spark, laptop_split):
+    """All rows against NumPy's pseudo-inverse, missing and unseen categories included."""
+    model, train, _ = ml.fit_laptop_run(laptop_split, "all_features")
+    numeric, categorical = list(laptop.NUMERIC_FEATURES), list(laptop.CATEGORICAL_FEATURES)
+    tr = train.toPandas()
+    levels = {c: sorted(tr[c].unique()) for c in categorical}
+    x, y = _matrix(tr, numeric, categorical, levels), tr[laptop.LABEL].to_numpy()
+    weights = np.linalg.lstsq(x - x.mean(0), y - y.mean(), rcond=1e-13)[0]
+    rows = laptop_split.rows.withColumn("Company", F.when(F.col("laptop_ID") % 5 == 0, "unseen").when(F.col("laptop_ID") % 5 == 1, F.col("Company")))
+    scored = model.transform(rows).toPandas()
+    expected = y.mean() + (_matrix(scored, numeric, categorical, levels) - x.mean(0)) @ weights
+    assert np.allclose(scored["prediction"].astype(float), expected, rtol=1e-6, atol=1e-3, equal_nan=True)
+    own = dict(fitting.coefficients(model))
+    for c in categorical:
+        assert sum(own[n] for f, _, n in model.one_hot if f == c) == pytest.approx(0, abs=1e-6)
+
+
+def test_dependent_and_constant_features(spark):
+    """One level stands for another, one number never varies and one is twice another."""
+    rng = np.random.default_rng(3)
+    rows = [(float(a), 2.0 * a, 7.0, ["", "y", "z"][b], "pqq"[b], float(3 * a + b + rng.normal())) for a, b in zip(rng.integers(0, 9, 200).tolist(), rng.integers(0, 3, 200).tolist())]
+    df = spark.createDataFrame(rows, "a double, twice double, same double, f string, g string, y double")
+    model = fitting.fit_regression(df, "y", ["a", "twice", "same"], ["f", "g"], "dependent")
+    x = np.array([[r[0], r[1], r[2], *(r[3] == v for v in ["", "y", "z"]), *(r[4] == v for v in "pq")] for r in rows], float)
+    y = np.array([r[5] for r in rows])
+    assert np.allclose(model.weights[1:], np.linalg.pinv(x - x.mean(0)) @ (y - y.mean()), atol=1e-8)
+
+
+def test_fits_with_very_many_levels(spark):
+    """20,000 levels: every fit works, and a missing level counts as an average one."""
+    df = spark.range(60_000).selectExpr("concat('v', id % 20000) f", "cast(id % 7 as double) x", "id % 20000 / 100.0 + id % 7 y", "cast(id % 20000 > 9999 as int) z")
+    model = fitting.fit_regression(df, "y", ["x"], ["f"], "many")
+    ask = spark.createDataFrame([("v0", 0.0), ("v19999", 2.0), (None, 1.0), ("new", 1.0)], "f string, x double")
+    assert [r.prediction for r in model.transform(ask).collect()] == pytest.approx([0.0, 201.99, 100.995, 100.995], abs=0.05)
+    classes = fitting.fit_logistic(df, "z", ["x"], ["f"], "many", c=100.0).transform(ask).collect()
+    assert [r.prediction for r in classes[:2]] == [0, 1]
