@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.plans.tracks import CHURN, LAPTOP, Track
+from lakeloom.session import fresh_dir
 from lakeloom.sources.landing import feed_as_bronze
 
 FEED_TABLE = {"laptop": "laptop_feed", "churn": "churn_feed"}
@@ -26,3 +27,10 @@ def laptop_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_rows(spark, tables_dir, CHURN)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for results that several steps read."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -60,6 +60,7 @@ class FittedModel:
     kind: str = "regression"  # regression or classification
     one_hot: list[tuple[str, str, str]] = field(default_factory=list)  # (feature, level, column name)
     weights: list[float] = field(default_factory=list)  # the intercept, then one weight per feature
+    scaling: dict[str, tuple[float, float]] = field(default_factory=dict)  # mean and deviation of standardised numbers
 
     def transform(self, df: DataFrame) -> DataFrame:
         return score(self.model, df)
@@ -200,9 +201,8 @@ def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical:
     levels = learn_levels(train, categorical)
     one_hot = one_hot_columns(levels)
     names = [*numeric, *[n for _, _, n in one_hot]]
-    stages: list[Transformer] = []
-    if scaled and numeric:
-        stages.append(scaling_stage(learn_scaling(train if scaling_rows is None else scaling_rows, numeric)))
+    scaling = learn_scaling(train if scaling_rows is None else scaling_rows, numeric) if scaled and numeric else {}
+    stages: list[Transformer] = [scaling_stage(scaling)] if scaling else []
     stages += feature_stages(train.sparkSession, numeric, levels)
     n = train.count()
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, regParam=1.0 / (c * n) if n else 0.0,
@@ -215,7 +215,7 @@ def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical:
     params = {"C": repr(c), "regParam": repr(1.0 / (c * n) if n else 0.0), "scaled": str(scaled),
               "features": ",".join(names)}
     weights = [float(fitted.intercept), *fitted.coefficients.toArray().tolist()]
-    return FittedModel(name, model, list(numeric), list(categorical), names, params, "classification", one_hot, weights)
+    return FittedModel(name, model, list(numeric), list(categorical), names, params, "classification", one_hot, weights, scaling)
 
 
 def fit_ridge_classifier(train: DataFrame, label: str, numeric: list[str], categorical: list[str], name: str,

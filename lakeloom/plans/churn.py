@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.numbers import parse_decimal, parse_integer, parse_whole
@@ -24,8 +24,14 @@ def silver(bronze: DataFrame) -> DataFrame:
     ``Gender_Male`` (1 when the text is exactly ``Male``) is added as the last column;
     every other column keeps its text.
     """
+    male = F.when(F.col("Gender") == "Male", 1).otherwise(0).cast("int").alias("Gender_Male")
+    return bronze.select(*[c for _, c in silver_columns(bronze.columns)], male)
+
+
+def silver_columns(names: list[str]) -> list[tuple[str, Column]]:
+    """(bronze name, silver column) for each bronze column."""
     out = []
-    for name in bronze.columns:
+    for name in names:
         if name == "CustomerId":
             out.append(parse_whole("CustomerId", "int").alias("CustomerId"))
         elif name in ("Balance", "EstimatedSalary"):
@@ -34,8 +40,7 @@ def silver(bronze: DataFrame) -> DataFrame:
             out.append(F.col("Gender").alias("Gender_obj"))
         else:
             out.append(F.col(name))
-    male = F.when(F.col("Gender") == "Male", 1).otherwise(0).cast("int").alias("Gender_Male")
-    return bronze.select(*out, male)
+    return list(zip(names, out))
 
 
 def gold(silver_rows: DataFrame) -> DataFrame:
@@ -51,8 +56,8 @@ def gold(silver_rows: DataFrame) -> DataFrame:
     )
 
 
-def features(bronze: DataFrame) -> DataFrame:
-    """The churn model features and label, derived from bronze text, keyed by CustomerId.
+def features(bronze: DataFrame, *others: Column) -> DataFrame:
+    """The churn model features and label, derived from bronze text, keyed by CustomerId; ``others`` are added.
 
     Integers accept only a sign and digits (``38.0`` is NULL). Derived features are
     NULL when an operand is NULL; ``Products_Per_Tenure`` is NULL when the product
@@ -74,4 +79,5 @@ def features(bronze: DataFrame) -> DataFrame:
         age_cat.alias("AgeCat"),
         F.col("Geography"),
         F.col("Gender"),
+        *others,
     )

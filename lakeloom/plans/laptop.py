@@ -7,7 +7,7 @@ is the gold aggregation's (partial aggregates are combined map-side).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.numbers import parse_decimal, parse_whole, strip_suffix_number
@@ -49,8 +49,13 @@ def silver(bronze: DataFrame) -> DataFrame:
     ``Weight_Kg`` is the weight text without its last two characters (the unit),
     read as a float. Unparsable values become NULL. Column order is kept.
     """
+    return bronze.select(*[c for _, c in silver_columns(bronze.columns)])
+
+
+def silver_columns(names: list[str]) -> list[tuple[str, Column]]:
+    """(bronze name, silver column) for each bronze column."""
     out = []
-    for name in bronze.columns:
+    for name in names:
         if name == "laptop_ID":
             out.append(parse_whole("laptop_ID", "int").alias("laptop_ID"))
         elif name in ("Inches", "Price_euros"):
@@ -59,7 +64,7 @@ def silver(bronze: DataFrame) -> DataFrame:
             out.append(strip_suffix_number("Weight", 2, "float").alias("Weight_Kg"))
         else:
             out.append(F.col(name))
-    return bronze.select(*out)
+    return list(zip(names, out))
 
 
 def silver_cast_failures(bronze: DataFrame) -> DataFrame:
@@ -94,8 +99,8 @@ def gold(silver_rows: DataFrame) -> DataFrame:
     )
 
 
-def features(bronze: DataFrame) -> DataFrame:
-    """The 13 model features and the price label, derived from bronze text, keyed by laptop_ID."""
+def features(bronze: DataFrame, *others: Column) -> DataFrame:
+    """The 13 model features and the price label, derived from bronze text, keyed by laptop_ID; ``others`` are added."""
     return bronze.select(
         parse_whole("laptop_ID", "int").alias("laptop_ID"),
         F.col("Company"),
@@ -111,4 +116,5 @@ def features(bronze: DataFrame) -> DataFrame:
         clock_speed("Cpu").alias("cpu_clock_spead"),
         keyword_category("Gpu", GPU_WORDS).alias("gpu_manufacturer"),
         parse_decimal("Price_euros", "double").alias("Price_euros"),
+        *others,
     )
