@@ -7,8 +7,11 @@ merge by merge. At first every symbol may follow every symbol. The gadget of mer
 ``u v -> w`` takes arc ``v`` out of the state of ``u``, gives ``w`` the arcs that the
 state of ``v`` has at that time, and adds an arc ``w`` wherever an arc ``u`` leaves
 at that time. A gadget is stored as what it changed (its rank, ``u`` and ``v``): all
-arcs together would fill a table of tokens times tokens. The transition table
-fills with the arcs that the texts use.
+arcs together would fill a table of tokens times tokens.
+
+Words are read letter by letter through a second table, compiled from the vocabulary: its
+state after a letter says which tokens can end there, longest first. The one that an arc
+joins to the tokens before it is the last token of the encoding so far.
 
 Decoding writes the labels of the arcs.
 """
@@ -48,8 +51,7 @@ class MergeAutomaton:
         self.born = dict.fromkeys(vocab.values(), -1)
         self.parts: dict[int, tuple[int, int]] = {}
         self.taken: dict[tuple[int, int], int] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self.steps: dict[str, tuple[int, int]] = {}
+        self.arcs: dict[int, bool] = {}
         made = {u + v for u, v in merges}
         self.reached = {i for t, i in vocab.items() if t not in made}
         for rank, (u, v) in enumerate(merges):
@@ -59,14 +61,54 @@ class MergeAutomaton:
                 self.parts[whole], self.born[whole] = (left, right), rank
             self.taken.setdefault((left, right), rank)
         self.merges = len(merges)
-        self.longest = max(map(len, vocab), default=1)
+        self._compile()
+
+    def _compile(self) -> None:
+        """The letter table: ``moves`` from a state by a letter, and per state the tokens that end there with their lengths.
+
+        A state is the longest end of the text that begins some token. Where no token goes on
+        with a letter, the state's ``shorter`` end is tried.
+        """
+        self.moves: dict[int, int] = {}
+        self.ends: list[tuple[tuple[int, int], ...]] = [()]
+        self.shorter = [0]
+        above = [0]
+        for text, token in self.vocab.items():
+            if token not in self.reached:
+                continue
+            last = bool(self.word_end) and text.endswith(self.word_end)
+            letters = text.removesuffix(self.word_end) if last else text
+            state = 0
+            for i, c in enumerate(letters, 1):
+                key = state << 22 | (last and i == len(letters)) << 21 | ord(c)
+                if (to := self.moves.get(key)) is None:
+                    to = self.moves[key] = len(self.ends)
+                    self.ends.append(())
+                    above.append(key)
+                state = to
+            self.ends[state] = ((token, len(letters)),)
+        self.shorter = [0] * len(self.ends)
+        depth = [0] * len(self.ends)
+        for state in range(1, len(self.ends)):  # a state is numbered after the one above it
+            depth[state] = depth[above[state] >> 22] + 1
+        for state in sorted(range(1, len(self.ends)), key=depth.__getitem__):
+            if depth[state] > 1:
+                self.shorter[state] = self._move(self.shorter[above[state] >> 22], above[state] & (1 << 22) - 1)
+            self.ends[state] += self.ends[self.shorter[state]]
+        self._forget()
+
+    def _move(self, state: int, letter: int) -> int:
+        """The state after ``letter``, by way of ever shorter ends."""
+        while (to := self.moves.get(state << 22 | letter)) is None and state:
+            state = self.shorter[state]
+        return to or 0
 
     def arc(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow ``state`` once all gadgets are in place."""
-        if (found := self.arcs.get((state, token))) is None:
-            if len(self.arcs) >= 4 * CACHE:
+        if (found := self.arcs.get(state << 32 | token)) is None:
+            if len(self.arcs) >= CACHE:
                 self.arcs.clear()
-            found = self.arcs[state, token] = self._follow(state, token, self.merges)
+            found = self.arcs[state << 32 | token] = self._follow(state, token, self.merges)
         return found
 
     def _follow(self, state: int, token: int, before: int) -> bool:
@@ -81,35 +123,49 @@ class MergeAutomaton:
                 before, token = min(before, other + 1), self.parts[token][0]
         return False
 
-    def _last(self, text: str, start_of_text: int, tokens: list[int], end: str = "") -> tuple[int, int]:
-        """The last token of the encoding of ``text`` and where it starts, given the last tokens of all shorter beginnings."""
-        for start in range(start_of_text, len(text)):  # longer tokens first
-            token = self.vocab.get(text[start:] + end)
-            if token in self.reached and (start == 0 or self.arc(tokens[start], token)):
-                return token, start
-        raise ValueError(f"no token for {text[-1]!r}")
-
     def encode(self, text: str) -> list[int]:
-        """Token ids of one word, a letter being a symbol. The transition of every beginning of a word is kept."""
-        if len(self.steps) >= CACHE:
-            self.steps.clear()
-        tokens, starts, known = [-1], [0], self.steps
-        for end in range(1, len(text)):
-            beginning = text[:end]
-            found = known.get(beginning)
-            if found is None:
-                found = self._last(beginning, max(0, end - self.longest), tokens)
-                if end <= 32:
-                    known[beginning] = found
-            tokens.append(found[0])
-            starts.append(found[1])
-        token, at = self._last(text, max(0, len(text) - self.longest), tokens, self.word_end)
+        """Token ids of one word, a letter being a symbol.
+
+        Beginnings of words are kept as nodes of a tree, each with the last token of its
+        encoding and the node where that token starts: a word pays for its new letters only.
+        """
+        if len(self.token) > CACHE:
+            self._forget()
+        node, path, child = 0, [0], self.child.get
+        letters = [*map(ord, text)]
+        last = letters.pop()
+        for letter in letters:
+            to = child(node << 22 | letter)
+            node = self._grow(node, letter, path) if to is None else to
+            path.append(node)
+        _, token, node = self._read(node, last | bool(self.word_end) << 21, path)
         ids = [token]
-        while at:
-            ids.append(tokens[at])
-            at = starts[at]
+        while node:
+            ids.append(self.token[node])
+            node = self.start[node]
         return ids[::-1]
 
+    def _forget(self) -> None:
+        self.child: dict[int, int] = {}
+        self.token, self.start, self.state = [-1], [0], [0]
+
+    def _read(self, node: int, letter: int, path: list[int]) -> tuple[int, int, int]:
+        """After one more letter: the letter table's state, the last token, and the node where it starts."""
+        state = self._move(self.state[node], letter)
+        for token, length in self.ends[state]:
+            before = path[-length]
+            if not before or self.arc(self.token[before], token):
+                return state, token, before
+        raise ValueError(f"no token for {chr(letter & (1 << 21) - 1)!r}")
+
+    def _grow(self, node: int, letter: int, path: list[int]) -> int:
+        state, token, start = self._read(node, letter, path)
+        new = self.child[node << 22 | letter] = len(self.token)
+        self.state.append(state)
+        self.token.append(token)
+        self.start.append(start)
+        return new
+
 
 class Tokenizer:
     """Reads a tokenizer file (lower-casing, byte-level BPE with word ends) and encodes and decodes texts."""
