@@ -33,7 +33,7 @@ from lakeloom.llm.tables import with_results
 _SPACES = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 _CONTROLS = "\x1c\x1d\x1e\x1f"
 #: Encoded words kept per task; a full table starts anew, which costs time but changes nothing.
-CACHE = 250_000
+CACHE = 150_000
 
 
 def byte_letters() -> list[str]:

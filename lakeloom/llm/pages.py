@@ -40,6 +40,7 @@ _TAG = re.compile(
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"([^\s\"'>=/]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+_BOX_ID = re.compile(r"(?:^|\s)id\s*=\s*[\"']?(?:comments?|replies|sidebar|newsletter|related|share|sharing|subscribe|disqus|widget)[\"'\s]*(?=\s|/?$)", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[^\W\d_]+")
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
@@ -66,14 +67,17 @@ _SUBJECTS = frozenset("banner notice notices overlay promotion reply replies res
 _COMMENTS = frozenset("comment comments reply replies".split())
 _COMMENT_PARTS = _COMMENTS | frozenset("body content depth div item reader single thread user".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that may hold a whole page, whatever they are named.
+_WRAPPERS = frozenset("form div section table center".split())
 
 
 class Element:
-    __slots__ = ("children", "drop", "holds_article", "inside", "label", "name", "part")
+    __slots__ = ("anchor", "children", "drop", "holds_article", "inside", "label", "name", "part")
 
     def __init__(self, name: str, drop: bool = False, part: bool = False, inside: bool = False, label: str = ""):
         self.name, self.drop, self.part, self.inside, self.holds_article = name, drop, part, inside or part, False
         self.label = label  # its class, or else its id
+        self.anchor = False  # its id names a box, or the section of an article
         self.children: list[Element | str] = []
 
 
@@ -158,6 +162,7 @@ def parse(page: str) -> Element:
         if name == "header":
             drop |= not any(e.name in ("article", "main") for e in stack)
         element = Element(name, drop or name in _NOT_TEXT, part, inside, label)
+        element.anchor = inside and name == "div" and _BOX_ID.search(m["rest"]) is not None
         stack[-1].children.append(element)
         if element.part:
             for e in stack:
@@ -170,9 +175,37 @@ def parse(page: str) -> Element:
             stack.append(element)
     if at < len(page):
         stack[-1].children.append(page[at:])
+    for e in text_roots(root):
+        _judge_by_content(e)
     return root
 
 
+def _judge_by_content(root: Element) -> None:
+    """Keep forms and boxes around most of the text, and delete boxes in an article whose id could be an anchor but that start with no heading.
+
+    Older sites wrap whole pages into a form, or into an element named for something in it.
+    """
+    sizes: dict[int, int] = {}
+
+    def measure(e: Element) -> int:
+        sizes[id(e)] = sum(len(c.strip()) if isinstance(c, str) else measure(c) for c in e.children)
+        return sizes[id(e)]
+
+    def walk(e: Element) -> None:
+        for c in e.children:
+            if isinstance(c, str):
+                continue
+            if c.anchor:
+                first = next((x for x in c.children if not isinstance(x, str) or x.strip()), None)
+                c.drop |= isinstance(first, Element) and first.name not in _HEADINGS
+            if c.drop and 2 * sizes[id(c)] > sizes[id(root)] and c.name in _WRAPPERS and _COMMENTS.isdisjoint(w.lower() for w in _NAME_PARTS.findall(c.label)):
+                c.drop = False
+            walk(c)
+
+    measure(root)
+    walk(root)
+
+
 def blocks(element: Element, recurring: frozenset[int] = frozenset(), hashes: dict[int, int] | None = None) -> str:
     """Text of a tree without what is not the article: one space between words and between blocks."""
     out: list[str] = []

@@ -98,6 +98,19 @@ def test_names_that_only_contain_a_box_word_keep_their_text():
     assert pages.extract('<main class="with-sidebar search">All</main>') == "All"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<body><form action='/x'><h1>Title</h1><p>A whole page in a form.</p><input name=q><button>Go</button></form></body>", "Title A whole page in a form."),
+    ("<article><form><p>The article, in a form.</p></form></article>", "The article, in a form."),
+    ("<div class='page login'><ul id='main-menu'><li>Home</ul><p>All of the text stands here.</p></div>", "All of the text stands here."),
+    ("<h1>Title</h1><p>Some text of the page.</p><form>Your name <input></form>", "Title Some text of the page."),
+    ("<article><p>A long text.</p><div id='comments'><p>first!</p></div><div id=sidebar><ul><li>x</ul></div><div id='newsletter'><b>Join</b></div></article>", "A long text."),
+    ("<article><p>A long text.</p><div id='comments'><h2>Comments in code</h2><p>Say why.</p></div></article>", "A long text. Comments in code Say why."),
+    ("<div id='post'>Short.</div><div class='comments'>A much longer text of readers' comments on it.</div>", "Short."),
+])
+def test_boxes_are_judged_by_what_they_hold(page, text):
+    assert pages.extract(page) == text
+
+
 def test_recurring_prose_stays_and_small_shares_are_no_template(spark):
     """Pages with and without a marked article, and a box on 12 of 12 or of 150 pages of a host."""
     menu, box = '<ul><li><a href="/">Home</a><li><a href="/b">About</a></ul>', '<div class="x"><p>Call us</p></div>'
