@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeloom.functions.numbers import parse_decimal
+from lakeloom.functions.numbers import is_decimal_text, parse_decimal
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +31,8 @@ def keyword_category(c: Column | str, words: list[str], fallback: str = "other")
 
 def truncated_number(c: Column | str) -> Column:
     """A decimal text read as a number and truncated toward zero, as bigint (15.6 gives 15)."""
-    return parse_decimal(c, "decimal(38,8)").try_cast("bigint")
+    number = F.trim(_col(c))
+    return F.when(is_decimal_text(number), F.substring_index(number, ".", 1).try_cast("bigint"))
 
 
 def total_pixels(c: Column | str) -> Column:

@@ -106,7 +106,7 @@ def laptop_listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake.create_layers()
     median_day = rows.agg(F.percentile_approx(day, 0.5)).collect()[0][0]
     late = rows.where(day > F.lit(median_day)) if median_day else rows.limit(0)
-    early = rows.where(~(day > F.lit(median_day))) if median_day else rows
+    early = rows.where(~(day > F.lit(median_day)) | day.isNull()) if median_day else rows
     table = lake.overwrite(changes.merge_latest(None, late, "laptop_ID", _laptop_order()), "silver", "laptop_listings")
     return lake.overwrite(changes.merge_latest(table, early, "laptop_ID", _laptop_order()), "silver", "laptop_listings")
 
