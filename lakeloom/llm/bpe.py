@@ -32,7 +32,9 @@ from lakeloom.llm.tables import with_results
 #: Unicode white space; ``str.split()`` also splits at four control characters.
 _SPACES = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 _CONTROLS = "\x1c\x1d\x1e\x1f"
-#: Encoded words kept per task; a full table starts anew, which costs time but changes nothing.
+#: Encoded words kept per task: the first ones met, which are mostly the frequent ones.
+WORDS = 250_000
+#: Arcs, and beginnings of words, kept per task; a full table starts anew, which costs time but changes nothing.
 CACHE = 150_000
 
 
@@ -187,9 +189,7 @@ class Tokenizer:
     def _word(self, word: str) -> tuple[bytes, str]:
         ids = self.automaton.encode(word if word.isalpha() and word.isascii() else "".join([self.letters[b] for b in word.encode("utf-8", "replace")]))
         found = b"".join(i.to_bytes(4, "little") for i in ids), " ".join(self.labels[i] for i in ids)
-        if len(self.words) >= CACHE:
-            self.words.clear()
-        if len(word) <= 64:
+        if len(word) <= 64 and len(self.words) < WORDS:
             self.words[word] = found
         return found
 
@@ -198,9 +198,7 @@ class Tokenizer:
         plain = "".join(c.lower() for c in unicodedata.normalize("NFC", chunk)) if not chunk.isascii() else chunk.lower()
         parts = [self.words.get(w) or self._word(w) for w in self.pattern.findall(plain)]
         found = parts[0] if len(parts) == 1 else (b"".join(p[0] for p in parts), " ".join(p[1] for p in parts))
-        if len(self.chunks) >= CACHE:
-            self.chunks.clear()
-        if len(chunk) <= 64:
+        if len(chunk) <= 64 and len(self.chunks) < WORDS:
             self.chunks[chunk] = found
         return found
 

@@ -1,7 +1,7 @@
 """Token ids of whole texts from the tokenizer libraries, each different word encoded once.
 
 Neither a byte-level split nor a piece vocabulary without inner word marks ever joins a
-letter with a following space, so a text can be cut there: the ids of the parts, one
+letter with a following space, and the former keeps letters and marks apart, so a text can be cut there: the ids of the parts, one
 after another, are the ids of the text. Workers keep the ids of the parts they have met.
 """
 
@@ -18,9 +18,10 @@ import numpy as np
 
 from lakeloom.llm.words import slices
 
-#: Word parts kept per worker; a full table starts anew, which costs time but changes nothing.
+#: Word parts kept per worker: the first ones met, which are mostly the frequent ones.
 CACHE = 600_000
-_BEFORE_WORD = re.compile(r"(?= \S)")
+#: Ahead of a space and a word, and between a letter and the comma or full stop behind it.
+_BEFORE_WORD = re.compile(r"(?= \S)|(?=[,.])(?<=[a-z])")
 _AFTER_WORD = re.compile(r"(?<! )(?= )")
 
 
@@ -36,13 +37,12 @@ class WordEncoder:
         out: list[np.ndarray] = []
         for start, end in slices(texts):
             parts = [[t] if self.cut is None or any(s in t for s in self.uncut) else self.cut.split(t) for t in texts[start:end]]
-            if len(self.known) > CACHE:
-                self.known.clear()
             new = list(set().union(*parts).difference(self.known))
             self.known.update(zip(new, [array("i", ids).tobytes() for ids in self.encode_parts(new)]))
             out += [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in parts]
+            full = len(self.known) > CACHE
             for p in new:
-                if len(p) > 64:
+                if full or len(p) > 64:
                     del self.known[p]
         return out
 
