@@ -1,8 +1,8 @@
 """Token ids of whole texts from the tokenizer libraries, each different word encoded once.
 
 Neither a byte-level split nor a piece vocabulary without inner word marks ever joins a
-letter with a following space, and the former keeps letters and marks apart, so a text can be cut there: the ids of the parts, one
-after another, are the ids of the text. Workers keep the ids of the parts they have met.
+letter with a following space, and the former keeps letters and marks apart, so a text can
+be cut there: the ids of the parts, one after another, are the ids of the text. Workers keep the ids of the parts they have met.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 from lakeloom.llm.words import slices
 
 #: Word parts kept per worker: the first ones met, which are mostly the frequent ones.
-CACHE = 600_000
+CACHE = 400_000
 #: Ahead of a space and a word, and between a letter and the comma or full stop behind it.
 _BEFORE_WORD = re.compile(r"(?= \S)|(?=[,.])(?<=[a-z])")
 _AFTER_WORD = re.compile(r"(?<! )(?= )")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.subwords import byte_level
+from lakeloom.llm.words import slices
 
 #: Bytes of ids in a stripe before compression.
 STRIPE = 32 << 20
@@ -37,10 +38,12 @@ def write(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 2) -> N
         encoder, _ = byte_level(model.value)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.append(x, np.int32(end_id)) for x in encoder.encode([t if isinstance(t, str) else "" for t in batch["text"]])]
-            n = np.array([len(x) for x in ids], np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "part": part, "before": before + np.cumsum(n) - n, "n_tokens": n, "ids": ids})
-            before += int(n.sum())
+            texts = [t if isinstance(t, str) else "" for t in batch["text"]]
+            for a, b in slices(texts):
+                ids = [np.append(x, np.int32(end_id)) for x in encoder.encode(texts[a:b])]
+                n = np.array([len(x) for x in ids], np.int64)
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[a:b], "part": part, "before": before + np.cumsum(n) - n, "n_tokens": n, "ids": ids})
+                before += int(n.sum())
 
     ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("same")).repartitionByRange("doc_id", "same").sortWithinPartitions("doc_id", "same")
     encoded = ordered.select("doc_id", "text").mapInPandas(encode, "doc_id long, part int, before long, n_tokens long, ids array<int>")
