@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.subwords import byte_level, pieces
 from lakeloom.llm.words import slices
-from lakeloom.session import fresh_dir
 
 #: Links of the documents in one chunk (a longer document is a chunk of its own).
 CHUNK_LINKS = 4_000_000
@@ -164,10 +163,3 @@ def with_pair_counts(aligned: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.select(*kept).schema.fields) + ", n_best long, count_sum long"
     return aligned.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInPandas(add, schema)
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read back."""
-    path = fresh_dir(df.sparkSession, "aligned")
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.session import shared_dir
+from lakeloom.session import fresh_dir, shared_dir
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -15,6 +15,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back: like ``cut``, but compressed, and later steps read only the columns they use."""
+    path = fresh_dir(df.sparkSession, "stored")
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Smallest reachable item for every item that has an edge.
 

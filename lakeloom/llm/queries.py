@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm import alignment, bpe, jaccard, language, manifest, mixing, pages, quality, repeats, token_files, topk, toxicity, vectors
-from lakeloom.llm.groups import cut
+from lakeloom.llm.groups import cut, stored
 from lakeloom.llm.tables import held_out, table
 from lakeloom.session import fresh_dir
 
@@ -99,7 +99,7 @@ def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     aligned = alignment.align(table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    kept = alignment.stored(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    kept = stored(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return alignment.with_pair_counts(kept).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

@@ -1,19 +1,18 @@
-"""Removal of passages that occur more than once, found in groups that share a prefix.
+"""Removal of passages that occur more than once, by suffix trees of groups that share a prefix.
 
 A passage counts as repeated if a window of ``length`` consecutive words also starts
-anywhere else. Only windows of this one length matter, so no suffix tree is built:
-equal windows get equal names, in groups that fit into memory:
-
-1. Anchors. In every window the five-word prefix with the smallest hash is its anchor.
-   Equal windows have equal anchors, so only windows whose anchor's prefix occurs again
-   can be repeated. This leaves a row per 16 words or so, without text.
-2. Groups. Suffixes whose prefix recurs are sent, as text, to the group of that prefix;
-   rare prefixes share a group. A prefix with more suffixes than fit into a group is
-   extended to the full window length; there whole windows are hashed and counted, which
-   Spark does in part before it shuffles.
-3. Names. In each group, word runs a quarter as long as a window are named first: a run of
-   ``2 d`` words is a pair of named runs of ``d`` words. Names of ``length`` words that
-   occur twice or more are the repeats.
+anywhere else.
+
+1. Prefixes. In every window the five-word run with the smallest hash is its anchor. The
+   longer part of the window, ahead of the anchor or behind it, is the prefix that names
+   the window's group: over half of its words. Equal windows have equal prefixes, so only
+   windows whose prefix occurs again can be repeated. This leaves two rows per 25 words
+   or so, without text.
+2. Groups. Word runs whose prefix recurs are sent to the group of that prefix; rare prefixes
+   share a group. A prefix with more runs than fit into a group is extended to the whole
+   window: it then has one node, whose leaves Spark counts, in part before it shuffles.
+3. Trees. Each group sorts its suffixes; the words that neighbours share give the depths of
+   the suffix tree's inner nodes. Leaves below a node of depth ``length`` or more start a repeat.
 """
 
 from __future__ import annotations
@@ -26,47 +25,84 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.groups import cut
+from lakeloom.llm.groups import stored
 from lakeloom.llm.tables import with_results
-from lakeloom.llm.words import Words, grams, slices, to_bytes
+from lakeloom.llm.words import Words, grams, mix, slices, to_bytes
 
 PREFIX = 5
-#: Suffix runs in one group.
+#: Word runs in one group.
 GROUP_ROWS = 20_000
 
 
-def anchors(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text with a window: its index, the anchors' prefixes, the first window that each anchor stands for, and how many."""
+def prefixes(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text with a window: its index, and for neighbouring windows of one prefix that prefix, the first window and how many."""
     span = length - PREFIX + 1
+    after = (length + PREFIX) // 2  # words from the anchor on; windows with fewer of them have more ahead of it
+    ahead = length - after + 1
     for a, b in slices(texts):
         words = Words(texts[a:b])
-        prefixes = grams(words.codes(), PREFIX)
+        short = grams(words.codes(), PREFIX)
         for i in np.flatnonzero(np.diff(words.bounds) >= length):
-            own = prefixes[words.bounds[i] : words.bounds[i + 1] - PREFIX + 1]
-            at = np.lib.stride_tricks.sliding_window_view(own, span).argmin(1) + np.arange(len(own) - span + 1)
-            first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-            yield a + i, own[at[first]], first, np.diff(np.concatenate([first, [len(at)]]))
+            lo = words.bounds[i]
+            own = short[lo : words.bounds[i + 1] - PREFIX + 1]
+            starts = np.arange(len(own) - span + 1)
+            at = np.lib.stride_tricks.sliding_window_view(own, span).argmin(1) + starts
+            late = at - starts >= ahead
+            first = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (late[1:] != late[:-1])]))
+            names = _names(own, at[first] - ahead * late[first], np.where(late[first], ahead + PREFIX, after), length)
+            yield a + i, names, first, np.diff(np.concatenate([first, [len(at)]]))
+
+
+def _names(short: np.ndarray, starts: np.ndarray, sizes: np.ndarray, longest: int) -> np.ndarray:
+    """A code for each run of ``sizes`` words, up to ``longest``, made from those of the short runs that cover it."""
+    names = sizes.astype(np.uint64)
+    for k in range(0, longest, PREFIX):
+        names = mix(names) + short[starts + np.minimum(k, sizes - PREFIX)]
+    return mix(names)
+
+
+def suffix_tree(words: Words, unit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix tree of several texts: its leaves from left to right, and the depth in units of ``unit`` words of the node where each parts from the next.
+
+    A leaf is the place of the suffix's first word; every text has one more place behind
+    its words, for an end mark unlike all others. Suffixes are sorted by ever longer
+    beginnings: the rank of ``2 d`` words follows from two ranks of ``d`` words.
+    """
+    sizes = np.diff(words.bounds)
+    ends = np.cumsum(sizes + 1) - 1
+    codes = mix(mix(np.arange(1, sizes.sum() + len(sizes) + unit, dtype=np.uint64)))  # stays so at the end marks; mixed once, a number can be a one-letter word
+    inner = np.ones(len(codes), bool)
+    inner[ends] = inner[len(codes) - unit + 1 :] = False
+    codes[inner] = words.codes()
+    ranks, depth = [np.unique(grams(codes, unit), return_inverse=True)[1]], 1
+    n = len(ranks[0])
+    while depth * unit <= sizes.max():
+        following = np.zeros(n, np.int64)
+        following[: max(0, n - depth * unit)] = ranks[-1][depth * unit :] + 1
+        ranks.append(np.unique(ranks[-1] * (n + 1) + following, return_inverse=True)[1])
+        depth *= 2
+    leaves = np.argsort(ranks[-1])
+    a, b = leaves[:-1].copy(), leaves[1:].copy()
+    for k in reversed(range(len(ranks) - 1)):
+        same = (ranks[k][a] == ranks[k][b]) * (unit << k)
+        a += same
+        b += same
+    return leaves, (a - leaves[:-1]) // unit
 
 
 def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
-    """The windows of each text that occur at least twice among all of them."""
-    words = Words(texts)
-    starts = np.arange(len(words.starts))
-    valid = np.zeros(len(starts), bool)
-    for a, b in zip(words.bounds[:-1], words.bounds[1:]):
-        valid[a : max(a, b - length + 1)] = True
-    if not valid.any():
-        return [starts[:0] for _ in texts]
-    depth = (length + 3) // 4
-    node = np.unique(grams(words.codes(), depth), return_inverse=True)[1].astype(np.int64)
-    while depth < length:
-        step = min(depth, length - depth)
-        node = np.unique(node[:-step] * (node.max() + 1) + node[step:], return_inverse=True)[1]
-        depth += step
-    leaves = node[valid[: len(node)]]
-    repeated = np.zeros(len(starts), bool)
-    repeated[: len(node)] = valid[: len(node)] & (np.bincount(leaves, minlength=node.max() + 1)[node] > 1)
-    return [np.flatnonzero(repeated[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:])]
+    """The windows of each text that occur at least twice among all of them. Equal texts enter the tree once."""
+    kind, different = pd.factorize(np.array(texts, object))
+    words = Words(list(different))
+    unit = max(u for u in range(1, 9) if length % u == 0)
+    leaves, depths = suffix_tree(words, unit)
+    deep = np.concatenate([[False], depths * unit >= length, [False]])
+    repeated = np.zeros(len(leaves), bool)
+    repeated[leaves] = deep[1:] | deep[:-1]
+    bounds = words.bounds + np.arange(len(words.bounds))
+    copies = np.bincount(kind)
+    found = [np.arange(b - a - length) if n > 1 else np.flatnonzero(repeated[a:b]) for a, b, n in zip(bounds[:-1], bounds[1:], copies)]
+    return [found[k] for k in kind]
 
 
 def _runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -83,30 +119,30 @@ def without_repeats(docs: DataFrame, length: int = 35, group_rows: int = GROUP_R
     the texts as given. Texts without a repeat keep all words; missing texts have none.
     """
     others = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c != text}
-    keyed = docs.select(*[F.col(c).alias(n) for c, n in others.items()], F.col(text).alias("text"), F.xxhash64(*sorted({"doc_id"} & {*others}), text).alias("key"))
+    keyed = docs.select(*[F.col(c).alias(n) for c, n in others.items()], F.col(text).alias("whole"), F.xxhash64(*sorted({"doc_id"} & {*others}), text).alias("key"))
 
-    def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, parts = batch["key"].to_numpy(), []
-            for i, prefix, first, n in anchors([to_bytes(t) for t in batch["text"]], length):
+            for i, prefix, first, n in prefixes([to_bytes(t) for t in batch["whole"]], length):
                 parts.append((prefix.astype(np.int64), np.full(len(first), keys[i]), first.astype(np.int32), n.astype(np.int32)))
             if parts:
                 yield pd.DataFrame(dict(zip(("prefix", "key", "first", "n"), map(np.concatenate, zip(*parts)))))
 
-    found = cut(keyed.select("key", "text").where("text is not null").mapInPandas(find_anchors, "prefix long, key long, first int, n int"))
+    found = stored(keyed.select("key", "whole").where("whole is not null").mapInPandas(find_prefixes, "prefix long, key long, first int, n int"))
     groups = found.count() // group_rows + 1
     common = found.groupBy("prefix").agg(F.count("*").alias("rows")).where("rows > 1")
 
     texts = keyed.repartition("key")  # Spark runs this exchange once for all three joins below
 
-    def located(prefixes: DataFrame) -> DataFrame:
-        by_text = found.join(prefixes, "prefix").groupBy("key").agg(F.collect_set(F.struct("prefix", "first", "n")).alias("at"))
+    def located(recurring: DataFrame) -> DataFrame:
+        by_text = found.join(recurring, "prefix").groupBy("key").agg(F.collect_set(F.struct("prefix", "first", "n")).alias("at"))
         return texts.join(by_text.hint("shuffle_hash"), "key")
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, t, at in zip(batch["key"], batch["text"], batch["at"]):
+            for key, t, at in zip(batch["key"], batch["whole"], batch["at"]):
                 words = to_bytes(t).split()
                 rows += [(s["prefix"] % groups, key, s["first"], b" ".join(words[s["first"] : s["first"] + s["n"] + length - 1])) for s in at]
                 if len(rows) > GROUP_ROWS:
@@ -124,7 +160,7 @@ def without_repeats(docs: DataFrame, length: int = 35, group_rows: int = GROUP_R
 
     def full_prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, t, at in zip(batch["key"], batch["text"], batch["at"]):
+            for key, t, at in zip(batch["key"], batch["whole"], batch["at"]):
                 windows = grams(Words([to_bytes(t)]).codes(), length).astype(np.int64)
                 starts = np.concatenate([np.arange(s["first"], s["first"] + s["n"]) for s in at])
                 yield pd.DataFrame({"window": windows[starts], "key": key, "a": starts.astype(np.int32)})
@@ -150,5 +186,5 @@ def without_repeats(docs: DataFrame, length: int = 35, group_rows: int = GROUP_R
             rows.append((len(words), len(words) - len(kept), hashlib.sha256(left).hexdigest(), left.decode("utf-8", "replace")))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256", "kept"])
 
-    joined = with_results(texts.join(covered.hint("shuffle_hash"), "key", "left"), ["text", "runs"], remove, "n_words long, n_removed long, kept_sha256 string, kept string")
-    return joined.select(*[F.col(others.get(c, "text")).alias(c) for c in docs.columns], "result")
+    joined = with_results(texts.join(covered.hint("shuffle_hash"), "key", "left"), ["whole", "runs"], remove, "n_words long, n_removed long, kept_sha256 string, kept string")
+    return joined.select(*[F.col(others.get(c, "whole")).alias(c) for c in docs.columns], "result")

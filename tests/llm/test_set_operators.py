@@ -175,3 +175,19 @@ def test_empty_tables(spark):
     docs, vecs = spark.createDataFrame([], DOCUMENTS + ", source string"), spark.createDataFrame([], VECTORS)
     for out in (jaccard.near_documents(docs), repeats.without_repeats(docs), mixing.mix(docs), vectors.near_duplicates(vecs), topk.top_k(vecs)):
         assert out.count() == 0
+
+
+@pytest.mark.parametrize("length", [5, 11, 35])
+def test_suffix_trees_find_every_repeated_window(length):
+    """Invented one-letter words repeat at all depths; equal windows must also share a prefix, or they would never meet."""
+    rng = random.Random(length)
+    for _ in range(30):
+        base = rng.choices("abcdefghij", k=80)
+        texts = [" ".join(rng.choices("ab", k=rng.randint(length, 60))).encode() for _ in range(6)]
+        texts += [" ".join(base[rng.randint(0, 20) : rng.randint(60, 80)]).encode() for _ in range(5)] + texts[:1]
+        windows = [[tuple(w[k : k + length]) for k in range(len(w) - length + 1)] for w in map(bytes.split, texts)]
+        seen, names = Counter(x for own in windows for x in own), {}
+        assert [f.tolist() for f in repeats.repeated_windows(texts, length)] == [[k for k, x in enumerate(own) if seen[x] > 1] for own in windows]
+        for i, prefixes, first, n in repeats.prefixes(texts, length):
+            for name, start, count in zip(prefixes, first, n):
+                assert all(names.setdefault(x, name) == name for x in windows[i][start : start + count])
