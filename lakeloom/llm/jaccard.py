@@ -12,8 +12,10 @@ too little to be linked get fewer with every level. The number of runs brings th
 to miss a pair below ``miss``.
 
 Sets that a node found alike form candidate groups. Within them all pairs are compared
-exactly, on the whole texts, and counted without being written out. Equal sets are
-handled once and counted as often as they occur.
+exactly, on the whole texts, and counted without being written out. In a large group each
+text is read once, for what sets it apart from one set of the group: two sets differ in
+the runs that are in one of their two differences only. Equal sets are handled once and
+counted as often as they occur.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.groups import components, cut, forest, with_pair_tasks
+from lakeloom.llm.groups import components, cut, forest, stored, with_pair_tasks
 from lakeloom.llm.words import Words, grams, mix, slices, to_bytes
 
 #: Words in a run, tokens of a set, children of a large node per set, levels of splitting, and the size of a small node.
@@ -80,17 +82,18 @@ def alike(sketches: np.ndarray, least: float, first: int) -> tuple[np.ndarray, n
     return np.concatenate(a), np.concatenate(b)
 
 
-def exact_links(sets: list[np.ndarray], split: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def exact_links(sets: list[np.ndarray], split: int, threshold: float, sizes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of sets with Jaccard similarity of at least ``threshold``; with ``split``, only pairs across it.
 
-    Runs found in one set only never count and runs found in all sets always do, so
-    only the others enter the product that counts common runs.
+    With ``sizes``, those of the sets, ``sets`` holds how each one differs from a set that
+    all are compared with. Runs found in one of ``sets`` only never count and runs found in
+    all of them always do, so only the others enter the product that counts common runs.
     """
-    sizes = np.array([len(s) for s in sets])
+    lengths = np.array([len(s) for s in sets])
     codes, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
+    row = np.repeat(np.arange(len(sets)), lengths)
     left, right = (slice(0, split), slice(split, None)) if split else (slice(None), slice(None))
-    common = np.full((len(sizes[left]), len(sizes[right])), float((counts == len(sets)).sum()), np.float32)
+    common = np.full((len(lengths[left]), len(lengths[right])), float((counts == len(sets)).sum()), np.float32)
     some = np.flatnonzero((counts > 1) & (counts < len(sets)))
     place = np.full(len(codes), -1)
     place[some] = np.arange(len(some))
@@ -102,6 +105,11 @@ def exact_links(sets: list[np.ndarray], split: int, threshold: float) -> tuple[n
         part = np.zeros((len(sets), min(2048, len(some) - start)), np.float32)
         part[row[lo:hi], at[lo:hi] - start] = 1
         common += part[left] @ part[right].T
+    if sizes is None:
+        sizes = lengths
+    else:  # half of what both sets hold, less what only one of them holds
+        rest = (sizes - lengths).astype(np.float32) / 2
+        common += rest[left][:, None] + rest[right][None]
     union = sizes[left][:, None] + sizes[right][None] - common
     close = common >= threshold * union - 1e-3 * (common == np.round(threshold * union))
     a, b = np.nonzero(close if split else np.triu(close, 1))
@@ -159,11 +167,11 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, miss: float = 1e-4,
                 yield pd.DataFrame({"item": batch["item"], "node": child(np.zeros(len(t), np.uint64), np.full(len(t), run), t), "near": batch["item"]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Whether each set of a large node is linked with the node's chosen set, and settled by it."""
+        """Whether each set of a large node is linked with the node's chosen set, and settled by it; others keep their tokens."""
         link, settled = bounds(similarity - 0.15)
         for batch in batches:
             share = (tokens_of(batch) == tokens_of(batch, "chosen_tokens")).mean(1)
-            yield batch[["item", "node", "chosen"]].assign(linked=share >= link, settled=share >= settled)
+            yield batch[["item", "node", "chosen"]].assign(linked=share >= link, settled=share >= settled, tokens=batch["tokens"].where(share < settled, None))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Children of each set; ``near`` is the set that it is linked with already, or itself."""
@@ -185,15 +193,16 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, miss: float = 1e-4,
         large = nodes.where(F.col("size") > SMALL)
         if last or large.isEmpty():
             break
+        large = stored(large.join(sketches, "item"))
         often = large.groupBy("item").agg(F.count("*").alias("often"))  # the middle of a group is in most of its nodes
-        central = large.join(often, "item").groupBy("node").agg(F.max(F.struct("often", "item"))["item"].alias("chosen"))
-        chosen = central.join(sketches.withColumnsRenamed({"item": "chosen", "tokens": "chosen_tokens"}), "chosen")
-        compared = cut(large.join(sketches, "item").join(chosen, "node").mapInPandas(compare, "item long, node long, chosen long, linked boolean, settled boolean"))
+        central = large.join(often, "item").groupBy("node").agg(F.max(F.struct("often", "item", "tokens")).alias("best"))
+        chosen = central.select("node", F.col("best.item").alias("chosen"), F.col("best.tokens").alias("chosen_tokens"))
+        compared = stored(large.join(chosen, "node").mapInPandas(compare, "item long, node long, chosen long, linked boolean, settled boolean, tokens binary"))
         links.append(compared.where("linked").select(F.col("item").alias("a"), F.col("chosen").alias("b")))
         left_over = compared.groupBy("node").agg(F.count_if(~F.col("linked")).alias("others"), F.count_if(~F.col("settled")).alias("size")).where("others > 0")
         rest = compared.where("not settled").join(left_over, "node")
         leaves.append(with_few_others(rest.where(F.col("others") <= SMALL), bins))
-        nodes = rest.where(F.col("others") > SMALL).join(sketches, "item").mapInPandas(split, "item long, node long, near long").groupBy("item", "node").agg(F.min("near").alias("near"))
+        nodes = rest.where(F.col("others") > SMALL).mapInPandas(split, "item long, node long, near long").groupBy("item", "node").agg(F.min("near").alias("near"))
     columns = ["task", "node", "left", "right", "linked", "item"]
     found = leaves[0].select(*columns)
     for more in leaves[1:]:
@@ -222,7 +231,14 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, miss: float = 1e-4,
     group_sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
     members = cut(candidates.join(group_sizes, "component").join(sets.select("item", "key", "copies"), "item"))
     texts = keyed.select("key", "text").join(members.hint("shuffle_hash"), "key")
-    dealt = with_pair_tasks(texts, F.col("component"), F.col("size"), F.col("item"), BLOCK, bins)
+    columns = ["component", "size", "item", "copies"]
+
+    def differences(part: pd.DataFrame) -> pd.DataFrame:
+        """How the sets of one part of a large group differ from the group's first set, which every part is given."""
+        part = part.drop_duplicates("item").sort_values("item", ignore_index=True)  # the first set names the group
+        sets = list(shingles([to_bytes(t) for t in part["text"]]))
+        changes = [np.setxor1d(s, sets[0], assume_unique=True).tobytes() for s in sets]
+        return part[columns].assign(runs=[len(s) for s in sets], changes=changes)[part["own"] == part["part"]]
 
     def verify(task: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -230,14 +246,25 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, miss: float = 1e-4,
             g = g.sort_values(["own", "item"])
             items, copies = g["item"].to_numpy(), g["copies"].to_numpy()
             split = int((g["own"] == g["left"]).sum()) if g["left"].iloc[0] != g["right"].iloc[0] else 0
-            a, b = exact_links(list(shingles([to_bytes(t) for t in g["text"]])), split, similarity)
+            if "text" in g:
+                a, b = exact_links(list(shingles([to_bytes(t) for t in g["text"]])), split, similarity)
+            else:
+                a, b = exact_links([np.frombuffer(c, np.uint64) for c in g["changes"]], split, similarity, g["runs"].to_numpy())
             links = np.bincount(a, copies[b], len(g)) + np.bincount(b, copies[a], len(g))
             hit = links > 0
             out.append(pd.DataFrame({"item": items, "links": links.astype(np.int64), "least": items[forest(len(g), a, b)]})[hit])
         return pd.concat(out) if out else pd.DataFrame({"item": [], "links": [], "least": []}).astype("int64")
 
-    columns = ["task", "component", "left", "right", "own", "item", "copies", "text"]
-    linked = cut(dealt.select(*columns).groupBy("task").applyInPandas(verify, "item long, links long, least long"))
+    def verified(rows: DataFrame, content: list[str]) -> DataFrame:
+        dealt = with_pair_tasks(rows, F.col("component"), F.col("size"), F.col("item"), 2 * BLOCK, bins)
+        return dealt.select("task", "component", "left", "right", "own", "item", "copies", *content).groupBy("task").applyInPandas(verify, "item long, links long, least long")
+
+    parts = F.ceil(F.col("size") / F.lit(float(BLOCK))).cast("int")
+    own = F.pmod(F.xxhash64("item", F.lit(17)), parts).cast("int")
+    everywhere = F.when(F.col("item") == F.col("component"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))
+    large = texts.where(F.col("size") > 2 * BLOCK).select(*columns, "text", own.alias("own"), F.explode(everywhere).alias("part"))
+    changes = large.groupBy("component", "part").applyInPandas(differences, "component long, size long, item long, copies long, runs long, changes binary")
+    linked = cut(verified(texts.where(F.col("size") <= 2 * BLOCK).select(*columns, "text"), ["text"]).unionByName(verified(changes, ["runs", "changes"])))
     joined = components(linked.select(F.col("item").alias("a"), F.col("least").alias("b")))
     known = sets.select("item", "copies").join(linked.groupBy("item").agg(F.sum("links").alias("links")), "item", "left").join(joined, "item", "left").select(
         "item", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "item").alias("class"))
