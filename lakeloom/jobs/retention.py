@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from lakeloom.operators import metrics
 from lakeloom.operators.changes import latest_per_key
 from lakeloom.plans import churn
 from lakeloom.plans.tracks import CHURN
+from lakeloom.session import side_by_side
 
 SIDE_BY_SIDE = 4  # months at a time; their jobs share the cluster
 FEATURES = [*churn.NUMERIC_FEATURES, *churn.CATEGORICAL_FEATURES]
@@ -138,6 +137,5 @@ def churn_monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
                 metrics.confusion_metrics(scored, "exited_next", "prediction").first().f1, metrics.roc_auc(scored, "exited_next", "probability").first().auc)
 
     months = [r.month for r in rows.select("month").distinct().orderBy("month").collect()]  # a few dozen
-    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
-        out = list(pool.map(inheritable_thread_target(spark)(test_month), months))
+    out = side_by_side(spark, test_month, months, SIDE_BY_SIDE)
     return spark.createDataFrame(out, "month date, num_train_rows bigint, num_test_rows bigint, churn_rate double, mean_probability double, f1 double, roc_auc double")
