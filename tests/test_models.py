@@ -209,3 +209,19 @@ def test_fits_with_very_many_levels(spark):
     assert [r.prediction for r in model.transform(ask).collect()] == pytest.approx([0.0, 201.99, 100.995, 100.995], abs=0.05)
     classes = fitting.fit_logistic(df, "z", ["x"], ["f"], "many", c=100.0).transform(ask).collect()
     assert [r.prediction for r in classes[:2]] == [0, 1]
+
+
+def test_search_stops_trials_at_the_end_of_its_time(spark, laptop_split, monkeypatch):
+    from pyspark.ml.regression import GBTRegressor
+
+    from lakeloom.models import search
+
+    quick = search.regression_trials(laptop.LABEL)[0]
+    endless = GBTRegressor(maxIter=100_000, featuresCol=search.FEATURES, labelCol=laptop.LABEL)
+    monkeypatch.setattr(search, "regression_trials", lambda label: [quick, ("gbt", {"maxIter": 100_000}, endless)])
+    numeric = list(laptop.NUMERIC_FEATURES)
+    usable = laptop_split.usable([*numeric, laptop.LABEL], F.col(laptop.LABEL) > 0)
+    found = search.search(usable, laptop.KEY, laptop.LABEL, numeric, [], "regression", "rmse", timeout_s=5)
+    first, second = found.trials.orderBy("trial").collect()
+    assert first.is_best and first.rmse > 0 and found.best_family == "linear"
+    assert not second.is_best and second.rmse is None and second.seconds < 60
