@@ -192,3 +192,19 @@ def test_network_finds_a_word_anywhere_in_a_text():
     long = " ".join(rng.choices(plain, k=5000))
     scores = net.score(toxicity.lowered([long, long + " Zorgblat! " + long, "zorgblat", ""]))
     assert (scores >= 0.5).tolist() == [False, True, True, False]
+
+
+def test_network_learns_from_every_labelled_row(spark):
+    """A second invented bad word, which occurs only in rows after those that the network starts on."""
+    rng = random.Random(5)
+    plain = ["".join(rng.choices("aeioulmnrst", k=5)) for _ in range(300)]
+    rows = []
+    for place, r in enumerate(spark.range(3000).orderBy(F.xxhash64("id")).collect()):
+        words = rng.choices(plain, k=rng.randint(3, 40))
+        if r.id % 4 == 0:
+            words.insert(rng.randrange(len(words)), "vekkrumo" if place > 1000 and r.id % 8 == 0 else "zorgblat")
+        rows.append((r.id, " ".join(words), "xx", int(r.id % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, label int")
+    net = toxicity.fit(docs.drop("label"), docs.select("doc_id", "label"), start_rows=600)
+    scores = net.score(toxicity.lowered([" ".join(plain[:50]), " ".join([*plain[:50], "vekkrumo"]), "zorgblat", ""]))
+    assert (scores >= 0.5).tolist() == [False, True, True, False]
