@@ -1,9 +1,14 @@
 from __future__ import annotations
 
+import os
+
 from lakeloom.plans.medallion import load_bronze
 from lakeloom.plans.tracks import LAPTOP
 from lakeloom.session import fresh_dir
+from lakeloom.sources.history import VersionedTable
 from lakeloom.sources.lakehouse import Lakehouse
+from lakeloom.sources.landing import read_landed
+from lakeloom.streaming import ingest
 from tests.test_streaming import land, row
 
 
@@ -16,3 +21,18 @@ def test_many_small_landed_files_become_few_table_files(spark):
     bronze = load_bronze(lake, LAPTOP, folder)
     assert bronze.count() == 200 and bronze.select("source_file").distinct().count() == 200
     assert len(bronze.inputFiles()) == 1
+
+
+def test_file_names_come_from_paths_without_partition_discovery(spark):
+    home = fresh_dir(spark, "landing")
+    names = ["landing/laptops/dt=2024-01-01/a+b c.csv", "100% É%2F.csv", "__HIVE_DEFAULT_PARTITION__"]  # made up for the test
+    for i, name in enumerate(names):
+        land(f"{home}/landed", name.replace("%", "%25"), [row(i, "HP", "100", "2024-01-01")])
+    rows = read_landed(spark, f"{home}/landed", LAPTOP.csv_columns)
+    expected = {("0", names[0]), ("1", names[1]), ("2", None)}
+    assert {(r.laptop_ID, r.source_file) for r in rows.collect()} == expected
+    scan = next(line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan csv" in line)
+    assert "source_file#" not in scan  # no partition column
+    table = VersionedTable(spark, os.path.join(home, "bronze"))
+    ingest.ingest(spark, f"{home}/landed", LAPTOP, table, os.path.join(home, "checkpoint")).awaitTermination()
+    assert {(r.laptop_ID, r.source_file) for r in table.read_as_of(table.latest_version()).collect()} == expected
