@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.session import fresh_dir
+from lakeloom.session import folder_numbers, fresh_dir
 from lakeloom.sources.history import VersionedTable
 from lakeloom.sources.lakehouse import Lakehouse, SchemaMismatchError, TableExistsError
 
@@ -151,3 +151,12 @@ def test_merging_the_same_rows_again_changes_nothing(spark):
     again = merge_latest(once, more, "id", order)
     assert sorted(tuple(r) for r in once.select("id", "v").collect()) == [(1, "b"), (2, "new"), (3, "x")]
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_every_version_is_written_straight_to_its_own_folder(spark):
+    table = VersionedTable(spark, fresh_dir(spark, "own_folders"))
+    rows = spark.range(3)
+    for part in (rows.where("id < 0"), rows):  # Spark's partitioned writes sort the rows and leave out a version without any
+        table.write(part)
+    assert folder_numbers(spark, table.data_path, "_load_id=") in ([0, 1], [1, 0])
+    assert [table.read_as_of(v).count() for v in (0, 1)] == [0, 3]
