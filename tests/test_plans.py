@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from lakeloom.jobs.common import churn_bronze, laptop_bronze
 from lakeloom.plans import churn, laptop
 
@@ -26,3 +28,10 @@ def test_gold_reads_only_the_columns_it_uses(spark, small):
     read = scan.split("ReadSchema: struct<")[1].split(">")[0]
     assert {c.split(":")[0] for c in read.split(",")} == {"Company", "Inches", "Weight", "Price_euros"}
     assert "HashAggregate" in text and "partial_" in text
+
+
+def test_feature_code_is_short_enough_for_java_to_compile(spark, small):
+    codegen = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    for df in (laptop.features(laptop_bronze(spark, small)), churn.features(churn_bronze(spark, small))):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", df._jdf.queryExecution().explainString(codegen))
+        assert sizes and max(map(int, sizes)) < 8000
