@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -208,3 +209,15 @@ def test_network_learns_from_every_labelled_row(spark):
     net = toxicity.fit(docs.drop("label"), docs.select("doc_id", "label"), start_rows=600)
     scores = net.score(toxicity.lowered([" ".join(plain[:50]), " ".join([*plain[:50], "vekkrumo"]), "zorgblat", ""]))
     assert (scores >= 0.5).tolist() == [False, True, True, False]
+
+
+def test_calibration_measures_few_words_at_a_time():
+    """Working memory doesn't grow with the words of all rows that calibrate."""
+    texts = ["plain words " * 20_000] * 50  # made up for the test
+    tracemalloc.start()
+    try:
+        toxicity.fit_sample(texts, np.arange(50) % 2, ["xx"] * 50, epochs=0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 << 20
