@@ -225,3 +225,17 @@ def test_search_stops_trials_at_the_end_of_its_time(spark, laptop_split, monkeyp
     first, second = found.trials.orderBy("trial").collect()
     assert first.is_best and first.rmse > 0 and found.best_family == "linear"
     assert not second.is_best and second.rmse is None and second.seconds < 60
+
+
+def test_least_squares_reads_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        seen.add(1)
+        return x
+
+    n = 4000
+    rows = spark.range(0, n, numPartitions=4).select(F.udf(count, "double")(F.col("id").cast("double")).alias("x"))
+    vectors = fitting.VectorAssembler(inputCols=["x"], outputCol=fitting.FEATURES).transform(rows).withColumn("y", F.col("x") * 3 + 5)
+    assert np.allclose(fitting.smallest_least_squares(vectors.select(fitting.FEATURES, "y"), "y"), [5, 3])
+    assert n <= seen.value < 2 * n  # and a few for a first row
