@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.jobs import ml
+from lakeloom.jobs.layers import laptop_features as features
 from lakeloom.models import fitting
 from lakeloom.models.store import load_model, save_model
 from lakeloom.plans import churn, laptop
@@ -239,3 +240,10 @@ def test_least_squares_reads_its_rows_once(spark):
     vectors = fitting.VectorAssembler(inputCols=["x"], outputCol=fitting.FEATURES).transform(rows).withColumn("y", F.col("x") * 3 + 5)
     assert np.allclose(fitting.smallest_least_squares(vectors.select(fitting.FEATURES, "y"), "y"), [5, 3])
     assert n <= seen.value < 2 * n  # and a few for a first row
+
+
+def test_features_are_derived_once_for_fitting_and_scoring(spark, small, monkeypatch):
+    derived = []
+    monkeypatch.setattr(ml, "laptop_features", lambda *args: derived.append(args) or features(*args))
+    assert ml.laptop_batch_predictions(spark, small).count() == features(spark, small).count()
+    assert len(derived) == 1
